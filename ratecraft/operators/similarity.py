@@ -31,15 +31,25 @@ def _chunked(r: DataFrame, chunk_size: int) -> DataFrame:
     )
 
 
-def co_rating_sums(r: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """For each business pair i < j with a co-rater: n and the five Pearson sums."""
-    c = _chunked(r.select("user_id", "business_id", "stars"), chunk_size)
+def co_rating_sums(
+    r: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE, weight: str | None = None
+) -> DataFrame:
+    """For each business pair i < j with a co-rater: n and the five Pearson sums.
+
+    With ``weight`` (a column holding each rating's inclusion probability),
+    every pair also counts with weight 1/(q_i·q_j): ``n_hat`` and the sums
+    then estimate the sums over all ratings from a sample.
+    """
+    cols = ["user_id", "business_id", "stars"] + ([weight] if weight else [])
+    c = _chunked(r.select(*cols), chunk_size)
+    inv = (F.lit(1.0) / F.col(weight)) if weight else F.lit(1.0)
     left = c.select(
         "user_id",
         F.col("_c").alias("_a"),
         F.explode(F.sequence(F.col("_c"), F.col("_k") - 1)).alias("_b"),
         F.col("business_id").alias("_i"),
         F.col("stars").alias("_x"),
+        inv.alias("_wl"),
     )
     right = c.select(
         "user_id",
@@ -47,6 +57,7 @@ def co_rating_sums(r: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFr
         F.col("_c").alias("_b"),
         F.col("business_id").alias("_j"),
         F.col("stars").alias("_y"),
+        inv.alias("_wr"),
     )
     pairs = left.join(right, ["user_id", "_a", "_b"], "inner").where(
         (F.col("_a") < F.col("_b")) | (F.col("_i") < F.col("_j"))
@@ -54,15 +65,15 @@ def co_rating_sums(r: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFr
     ordered = F.col("_i") < F.col("_j")
     x = F.when(ordered, F.col("_x")).otherwise(F.col("_y"))
     y = F.when(ordered, F.col("_y")).otherwise(F.col("_x"))
-    return (
-        pairs.select(
-            F.least("_i", "_j").alias("business_i"),
-            F.greatest("_i", "_j").alias("business_j"),
-            x.alias("x"),
-            y.alias("y"),
-        )
-        .groupBy("business_i", "business_j")
-        .agg(
+    oriented = pairs.select(
+        F.least("_i", "_j").alias("business_i"),
+        F.greatest("_i", "_j").alias("business_j"),
+        x.alias("x"),
+        y.alias("y"),
+        (F.col("_wl") * F.col("_wr")).alias("pw"),
+    )
+    if weight is None:
+        return oriented.groupBy("business_i", "business_j").agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("x").alias("sx"),
             F.sum("y").alias("sy"),
@@ -70,17 +81,26 @@ def co_rating_sums(r: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFr
             F.sum(F.col("x") * F.col("x")).alias("sxx"),
             F.sum(F.col("y") * F.col("y")).alias("syy"),
         )
+    pw = F.col("pw")
+    return oriented.groupBy("business_i", "business_j").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(pw).alias("n_hat"),
+        F.sum(pw * F.col("x")).alias("sx"),
+        F.sum(pw * F.col("y")).alias("sy"),
+        F.sum(pw * F.col("x") * F.col("y")).alias("sxy"),
+        F.sum(pw * F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(pw * F.col("y") * F.col("y")).alias("syy"),
     )
 
 
-def pearson_from_sums(sums: DataFrame, min_corated: int = 2) -> DataFrame:
+def pearson_from_sums(sums: DataFrame, min_corated: int = 2, count: str = "n") -> DataFrame:
     """w = (n·Σxy − ΣxΣy) / sqrt((n·Σx² − (Σx)²)(n·Σy² − (Σy)²)).
 
     Pairs with fewer than ``min_corated`` co-raters or a zero variance on
     either side get no row (and raise no error).  w is clamped to [-1, 1]
     against rounding noise.
     """
-    n = F.col("n").cast("double")
+    n = F.col(count).cast("double")
     vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
@@ -91,7 +111,7 @@ def pearson_from_sums(sums: DataFrame, min_corated: int = 2) -> DataFrame:
             "business_i",
             "business_j",
             F.least(F.lit(1.0), F.greatest(F.lit(-1.0), w)).alias("w"),
-            F.col("n").cast("bigint").alias("n"),
+            F.round(F.col(count)).cast("bigint").alias("n"),
         )
     )
 

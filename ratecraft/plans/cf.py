@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.operators import approx as APPROX
 from ratecraft.operators import cf as CF
 from ratecraft.operators import evaluation as EV
 from ratecraft.operators import similarity as SIM
@@ -41,6 +42,18 @@ def item_neighbours_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SIM.neighbours_top_k(item_similarity_matrix(spark, tables_dir), 50)
 
 
+def approx_item_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each business's 50 most similar businesses from sampled, reweighted co-ratings.
+
+    Users with more than 64 ratings are thinned to about 64 before the
+    self-join, with inverse-probability weights, so heavy users and the hot
+    business stop dominating the cost; ``n`` is the estimated co-rater count.
+    """
+    r = rating_matrix(spark, tables_dir)
+    pairs = materialize(spark, APPROX.approx_item_similarity(r), run_dir(spark, "approx_similarity"))
+    return SIM.neighbours_top_k(SIM.similarity_matrix(pairs), 50)
+
+
 def _predict(spark: SparkSession, tables_dir: str, positive_only: bool) -> DataFrame:
     r = rating_matrix(spark, tables_dir)
     matrix = SIM.similarity_matrix(similarity_table(spark, r))

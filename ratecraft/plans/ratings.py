@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators import ratings as RT
+from ratecraft.operators.approx import approx_distinct_per_key
 from ratecraft.plans.ingest import (
     LOAD_SCORE_PAIRS_SQL,
     LOAD_TRAIN_RATINGS_SQL,
@@ -80,13 +81,13 @@ def duplicate_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_business_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct raters per business.
 
-    HyperLogLog++ sketches (relative standard error 0.5%) are built per task
-    and merged, so the hot business costs no more than any other key: no
-    shuffle of (business, user) pairs is needed.
+    A HyperLogLog sketch with 2^14 registers (standard error about 0.8%) built
+    from two hash aggregates: the hot business never holds more than 2^14
+    rows, and businesses with few raters are counted almost exactly.
     """
     ratings = L.load(spark, tables_dir, "train_ratings")
-    return ratings.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd=0.005).cast("bigint").alias("approx_raters")
+    return approx_distinct_per_key(ratings, "business_id", "user_id", precision=14).select(
+        "business_id", F.col("approx_distinct").alias("approx_raters")
     )
 
 
