@@ -87,9 +87,13 @@ def _cf_vs_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cf_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: n_pairs, n_cf, RMSE and the absolute-error histogram of CF predictions."""
+    """One row: n_pairs, n_cf, RMSE and the absolute-error histogram of CF predictions.
+
+    Bands use |d| rounded to 9 decimals: a weighted mean that is exactly a
+    whole star can come out a hair below it, which must not change its band.
+    """
     a = _cf_vs_truth(spark, tables_dir)
-    b = F.least(F.floor(F.abs("d")), F.lit(4)).cast("int")
+    b = F.least(F.floor(F.round(F.abs("d"), 9)), F.lit(4)).cast("int")
     return a.agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.count_if(F.col("source") == "cf").cast("bigint").alias("n_cf"),
@@ -197,12 +201,12 @@ FROM ({ITEM_CF_PREDICT_SQL}) c JOIN ({LOAD_VAL_RATINGS_SQL}) t
 CF_EVALUATE_SQL = f"""
 SELECT count(*) AS n_pairs, count(*) FILTER (WHERE source = 'cf') AS n_cf,
        CASE WHEN count(*) > 0 THEN sqrt(sum(d * d) / count(*)) END AS rmse,
-       count(*) FILTER (WHERE abs(d) < 1) AS abs_bucket_0,
-       count(*) FILTER (WHERE abs(d) >= 1 AND abs(d) < 2) AS abs_bucket_1,
-       count(*) FILTER (WHERE abs(d) >= 2 AND abs(d) < 3) AS abs_bucket_2,
-       count(*) FILTER (WHERE abs(d) >= 3 AND abs(d) < 4) AS abs_bucket_3,
-       count(*) FILTER (WHERE abs(d) >= 4) AS abs_bucket_4
-FROM ({_CF_VS_TRUTH_SQL}) a
+       count(*) FILTER (WHERE ad < 1) AS abs_bucket_0,
+       count(*) FILTER (WHERE ad >= 1 AND ad < 2) AS abs_bucket_1,
+       count(*) FILTER (WHERE ad >= 2 AND ad < 3) AS abs_bucket_2,
+       count(*) FILTER (WHERE ad >= 3 AND ad < 4) AS abs_bucket_3,
+       count(*) FILTER (WHERE ad >= 4) AS abs_bucket_4
+FROM (SELECT *, round(abs(d), 9) AS ad FROM ({_CF_VS_TRUTH_SQL}) x) a
 """
 
 CF_ERROR_BY_SOURCE_SQL = f"""
