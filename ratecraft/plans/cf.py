@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import approx as APPROX
 from ratecraft.operators import cf as CF
+from ratecraft.operators import codes as CODES
 from ratecraft.operators import evaluation as EV
 from ratecraft.operators import similarity as SIM
 from ratecraft.plans.ingest import LOAD_VAL_RATINGS_SQL
@@ -70,12 +71,40 @@ def item_cf_predict_signed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _predict(spark, tables_dir, False)
 
 
+# Target number of candidate neighbour rows per task of the recommendation
+# step; sets its partition count from the exact row count.
+CANDIDATE_ROWS_PER_TASK = 500_000
+
+
 def recommend_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 10 CF-predicted unrated businesses per user, written and scanned back."""
+    """Top 10 CF-predicted unrated businesses per user, written and scanned back.
+
+    The similarity table is written once.  Users and businesses are then
+    encoded as longs (business codes keep id order, so ties still go to the
+    smaller id), the candidate step runs on codes over a partition count
+    sized by its exact output, and only the final rows are decoded.
+    """
     r = rating_matrix(spark, tables_dir)
     matrix = SIM.similarity_matrix(similarity_table(spark, r))
-    recs = CF.recommend_top_n(r, matrix, 10, 50)
-    return materialize(spark, recs, run_dir(spark, "recommend_top_n"))
+    businesses = materialize(
+        spark, CODES.ordered_codes(r, "business_id", "code"), run_dir(spark, "business_codes")
+    )
+    users = materialize(spark, CODES.unordered_codes(r, "user_id", "code"), run_dir(spark, "user_codes"))
+    rc = CODES.encode(CODES.encode(r, users, "user_id", "code"), businesses, "business_id", "code")
+    mc = CODES.encode(
+        CODES.encode(matrix.select("business_id", "neighbour_id", "w"), businesses, "business_id", "code"),
+        businesses,
+        "business_id",
+        "code",
+        as_col="neighbour_id",
+    )
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(base, -(-CF.candidate_row_count(rc, mc) // CANDIDATE_ROWS_PER_TASK))
+    recs = CF.recommend_top_n(rc, mc, 10, 50, partitions=partitions)
+    decoded = CODES.decode(
+        CODES.decode(recs, users, "user_id", "code"), businesses, "business_id", "code"
+    ).select("user_id", "rank", "business_id", "prediction")
+    return materialize(spark, decoded, run_dir(spark, "recommend_top_n"))
 
 
 def _cf_vs_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
