@@ -94,3 +94,16 @@ def test_candidate_row_count_is_exact(spark):
     rated = CF.user_clustered_ratings(r, 3)
     exploded = rated.join(m.where(F.col("w") > 0), "neighbour_id").count()
     assert CF.candidate_row_count(r, m) == exploded
+
+
+def test_unrated_candidates_match_brute_force(spark):
+    r = _ratings(spark)
+    m = SIM.similarity_matrix(SIM.item_pearson_similarity(r)).select("business_id", "neighbour_id", "w")
+    rated = defaultdict(set)
+    for u, b, _ in r.collect():
+        rated[u].add(b)
+    want = sorted(
+        {(u, j) for j, i, w in m.collect() if w > 0 for u, mine in rated.items() if i in mine and j not in mine}
+    )
+    got = sorted(map(tuple, CF.unrated_candidates(r, m, partitions=3).collect()))
+    assert got and got == want
