@@ -139,6 +139,61 @@ def cf_error_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cf_error_by_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """n and RMSE of CF predictions of validation pairs, by the number of neighbours used.
+
+    ``n_neighbours`` is how many of the user's rated businesses (at most
+    k = 50, positive similarity) the prediction averaged; 0 marks a mean
+    fallback.  Errors that fall as neighbours grow argue for a larger k.
+    """
+    a = _cf_vs_truth(spark, tables_dir)
+    return a.groupBy("n_neighbours").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.col("d") * F.col("d"))).alias("rmse")
+    )
+
+
+def recommend_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the rating base the CF top-10 lists reach, in one row.
+
+    Users and businesses are those of the training ratings R; a user is
+    covered when it gets at least one recommendation, a business when it is
+    recommended to at least one user.  Low business coverage means the lists
+    keep repeating the same few popular places.
+    """
+    r = rating_matrix(spark, tables_dir)
+    recs = recommend_top_n(spark, tables_dir)
+
+    def tagged(df: DataFrame, recommended: bool) -> DataFrame:
+        flag = F.lit(1 if recommended else 0).cast("bigint").alias("_recs")
+        return df.select(F.lit("user").alias("_kind"), F.col("user_id").alias("_id"), flag).unionByName(
+            df.select(F.lit("business").alias("_kind"), F.col("business_id").alias("_id"), flag)
+        )
+
+    # One row per user and per business, with how many recommendations it takes part in.
+    entities = (
+        tagged(r, False).unionByName(tagged(recs, True)).groupBy("_kind", "_id").agg(F.sum("_recs").alias("_recs"))
+    )
+    is_user = F.col("_kind") == "user"
+    is_business = F.col("_kind") == "business"
+    covered = F.col("_recs") > 0
+    counts = entities.agg(
+        F.count_if(is_user).cast("bigint").alias("n_users"),
+        F.count_if(is_user & covered).cast("bigint").alias("n_users_covered"),
+        F.count_if(is_business).cast("bigint").alias("n_businesses"),
+        F.count_if(is_business & covered).cast("bigint").alias("n_businesses_recommended"),
+        F.coalesce(F.sum(F.when(is_user, F.col("_recs"))), F.lit(0)).cast("bigint").alias("n_recommendations"),
+    )
+    return counts.select(
+        "n_users",
+        "n_users_covered",
+        F.try_divide(F.col("n_users_covered"), F.col("n_users")).alias("user_coverage"),
+        "n_businesses",
+        "n_businesses_recommended",
+        F.try_divide(F.col("n_businesses_recommended"), F.col("n_businesses")).alias("business_coverage"),
+        "n_recommendations",
+    )
+
+
 ITEM_PEARSON_SIMILARITY_SQL = f"""
 WITH r AS {_R},
 s AS (
@@ -241,3 +296,20 @@ FROM (SELECT *, round(abs(d), 9) AS ad FROM ({_CF_VS_TRUTH_SQL}) x) a
 CF_ERROR_BY_SOURCE_SQL = f"""
 SELECT source, count(*) AS n, sqrt(avg(d * d)) AS rmse FROM ({_CF_VS_TRUTH_SQL}) a GROUP BY source
 """
+
+CF_ERROR_BY_NEIGHBOURS_SQL = f"""
+SELECT n_neighbours, count(*) AS n, sqrt(avg(d * d)) AS rmse FROM ({_CF_VS_TRUTH_SQL}) a GROUP BY n_neighbours
+"""
+
+RECOMMEND_COVERAGE_SQL = f"""
+WITH r AS {_R}, recs AS ({RECOMMEND_TOP_N_SQL}),
+u AS (SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT business_id) AS n_businesses FROM r),
+g AS (SELECT count(DISTINCT user_id) AS c_users, count(DISTINCT business_id) AS c_businesses,
+             count(*) AS n_recommendations FROM recs)
+SELECT n_users, c_users AS n_users_covered,
+       CASE WHEN n_users > 0 THEN c_users / n_users END AS user_coverage,
+       n_businesses, c_businesses AS n_businesses_recommended,
+       CASE WHEN n_businesses > 0 THEN c_businesses / n_businesses END AS business_coverage,
+       n_recommendations
+FROM u, g
+"""
