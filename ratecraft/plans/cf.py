@@ -71,11 +71,6 @@ def item_cf_predict_signed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _predict(spark, tables_dir, False)
 
 
-# Target number of candidate neighbour rows per task of the recommendation
-# step; sets its partition count from the exact row count.
-CANDIDATE_ROWS_PER_TASK = 500_000
-
-
 def recommend_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 10 CF-predicted unrated businesses per user, written and scanned back.
 
@@ -99,7 +94,7 @@ def recommend_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
         as_col="neighbour_id",
     )
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(base, -(-CF.candidate_row_count(rc, mc) // CANDIDATE_ROWS_PER_TASK))
+    partitions = max(base, -(-CF.candidate_row_count(rc, mc) // CF.CANDIDATE_ROWS_PER_TASK))
     recs = CF.recommend_top_n(rc, mc, 10, 50, partitions=partitions)
     decoded = CODES.decode(
         CODES.decode(recs, users, "user_id", "code"), businesses, "business_id", "code"

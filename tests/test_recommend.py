@@ -107,3 +107,11 @@ def test_unrated_candidates_match_brute_force(spark):
     )
     got = sorted(map(tuple, CF.unrated_candidates(r, m, partitions=3).collect()))
     assert got and got == want
+
+
+def test_recommend_with_many_salts_per_heavy_user(spark):
+    r = _ratings(spark)
+    m = SIM.similarity_matrix(SIM.item_pearson_similarity(r)).select("business_id", "neighbour_id", "w")
+    # Ten rows per task gives each heavy user several salts, the light ones none.
+    got = sorted(map(tuple, CF.recommend_top_n(r, m, n=4, k=4, salts=1, partitions=3, rows_per_task=10).collect()))
+    _compare(got, _brute_force(r.collect(), m.collect(), 4, 4))
