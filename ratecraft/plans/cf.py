@@ -55,6 +55,20 @@ def approx_item_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SIM.neighbours_top_k(SIM.similarity_matrix(pairs), 50)
 
 
+def approx_item_neighbours_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business, overlap of the approximate and exact top-50 neighbour lists.
+
+    The figure to tune the sampling size by: recall near 1 means thinning
+    heavy users loses little; businesses whose recall drops show where the
+    sample is too small.
+    """
+    r = rating_matrix(spark, tables_dir)
+    exact = SIM.neighbours_top_k(SIM.similarity_matrix(similarity_table(spark, r)), 50)
+    pairs = materialize(spark, APPROX.approx_item_similarity(r), run_dir(spark, "approx_similarity"))
+    approx = SIM.neighbours_top_k(SIM.similarity_matrix(pairs), 50)
+    return APPROX.neighbour_list_recall(exact, approx)
+
+
 def _predict(spark: SparkSession, tables_dir: str, positive_only: bool) -> DataFrame:
     r = rating_matrix(spark, tables_dir)
     matrix = SIM.similarity_matrix(similarity_table(spark, r))

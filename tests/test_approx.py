@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +84,31 @@ def test_approx_similarity_tracks_exact_when_thinned(spark):
     stats = both.agg(F.corr("w", "wa").alias("c"), F.count(F.lit(1)).alias("k")).first()
     assert stats["k"] > 0
     assert stats["c"] > 0.9
+
+
+def test_neighbour_recall_is_one_when_nothing_is_thinned(spark):
+    rng = random.Random(3)
+    rows = [(f"u{u}", f"b{b}", float(rng.randint(1, 5))) for u in range(30) for b in rng.sample(range(12), 6)]
+    r = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    exact = SIM.neighbours_top_k(SIM.similarity_matrix(SIM.item_pearson_similarity(r)), 5)
+    approx = SIM.neighbours_top_k(SIM.similarity_matrix(AP.approx_item_similarity(r, sample_size=64)), 5)
+    got = AP.neighbour_list_recall(exact, approx).collect()
+    assert got and all(x["recall"] == 1.0 and x["precision"] == 1.0 for x in got)
+
+
+def test_neighbour_recall_matches_set_overlap(spark):
+    rng = random.Random(5)
+    rows = [(f"u{u}", f"b{b}", float(rng.randint(1, 5))) for u in range(40) for b in rng.sample(range(15), 10)]
+    r = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    exact = SIM.neighbours_top_k(SIM.similarity_matrix(SIM.item_pearson_similarity(r)), 4)
+    approx = SIM.neighbours_top_k(SIM.similarity_matrix(AP.approx_item_similarity(r, sample_size=4)), 4)
+    lists = {}
+    for name, df in (("e", exact), ("a", approx)):
+        for x in df.collect():
+            lists.setdefault(x["business_id"], {"e": set(), "a": set()})[name].add(x["neighbour_id"])
+    got = {x["business_id"]: x for x in AP.neighbour_list_recall(exact, approx).collect()}
+    assert set(got) == set(lists)
+    for b, sets in lists.items():
+        common = len(sets["e"] & sets["a"])
+        assert (got[b]["n_exact"], got[b]["n_approx"], got[b]["n_common"]) == (len(sets["e"]), len(sets["a"]), common)
+        assert got[b]["recall"] == (common / len(sets["e"]) if sets["e"] else None)
