@@ -91,7 +91,7 @@ def test_ordered_codes_follow_id_order(spark):
 def test_candidate_row_count_is_exact(spark):
     r = _ratings(spark)
     m = SIM.similarity_matrix(SIM.item_pearson_similarity(r)).select("business_id", "neighbour_id", "w")
-    rated = CF.user_clustered_ratings(r, 3)
+    rated = CF.cluster_by_user(CF.rated_with_degree(r), 3)
     exploded = rated.join(m.where(F.col("w") > 0), "neighbour_id").count()
     assert CF.candidate_row_count(r, m) == exploded
 
