@@ -46,7 +46,7 @@ def item_neighbours_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_item_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each business's 50 most similar businesses from sampled, reweighted co-ratings.
 
-    Users with more than 64 ratings are thinned to about 64 before the
+    Users with more than 128 ratings are thinned to about 128 before the
     self-join, with inverse-probability weights, so heavy users and the hot
     business stop dominating the cost; ``n`` is the estimated co-rater count.
     """
