@@ -23,6 +23,13 @@ SESSION_CONF: dict[str, str] = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (review ids seen, running aggregates per key) grows with
+    # the data; RocksDB keeps it off the JVM heap, and changelog checkpoints
+    # write only what each micro-batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
