@@ -38,3 +38,26 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "yelping_since" not in plan
     # Header echoes and NULL stars are filtered at the ratings scan.
     assert "PushedFilters: [Not(EqualNullSafe(user_id,user_id))" in plan
+
+
+def test_light_recommendations_do_not_shuffle_candidates(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from ratecraft.operators import cf as CF
+    from ratecraft.operators import similarity as SIM
+
+    rows = [(f"u{u}", f"b{(u * 7 + j) % 9}", float((u + j) % 5 + 1)) for u in range(12) for j in range(4)]
+    r = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    m = SIM.similarity_matrix(SIM.item_pearson_similarity(r)).select("business_id", "neighbour_id", "w")
+    # Written and scanned back, as the jobs do, so the planner knows its size.
+    m.write.mode("overwrite").parquet(f"{scratch_dir}/light_plan_similarity")
+    sims = spark.read.parquet(f"{scratch_dir}/light_plan_similarity").where(F.col("w") > 0)
+    rated = r.select(
+        "user_id", F.col("business_id").alias("neighbour_id"), F.col("stars").alias("r"), F.lit(4).alias("_deg")
+    )
+    clustered = CF.cluster_by_user(rated, 4)
+    plan = _plan(CF.top_n_per_user(CF._light_scores(clustered, sims), 10))
+    # Once ratings are clustered by user, scoring and ranking the candidates
+    # add no exchange: the only shuffle is the clustering itself.
+    assert "REPARTITION_BY_NUM" in plan
+    assert "ENSURE_REQUIREMENTS" not in plan and "REPARTITION_BY_COL" not in plan
