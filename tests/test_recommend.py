@@ -115,3 +115,26 @@ def test_recommend_with_many_salts_per_heavy_user(spark):
     # Ten rows per task gives each heavy user several salts, the light ones none.
     got = sorted(map(tuple, CF.recommend_top_n(r, m, n=4, k=4, salts=1, partitions=3, rows_per_task=10).collect()))
     _compare(got, _brute_force(r.collect(), m.collect(), 4, 4))
+
+
+def test_low_degree_users_with_many_rows_take_the_salted_path(spark):
+    r = _ratings(spark)
+    m = SIM.similarity_matrix(SIM.item_pearson_similarity(r)).select("business_id", "neighbour_id", "w")
+    # k = 50 leaves every user under k ratings, but at most 10 rows fit a task,
+    # so users whose ratings reach many neighbours are scored on the salted path.
+    got = sorted(map(tuple, CF.recommend_top_n(r, m, n=4, k=50, salts=1, partitions=3, rows_per_task=10).collect()))
+    _compare(got, _brute_force(r.collect(), m.collect(), 4, 50))
+
+
+@pytest.mark.parametrize("rows_per_task", [10, 1_000_000])
+def test_unrated_candidates_on_both_paths(spark, rows_per_task):
+    r = _ratings(spark)
+    m = SIM.similarity_matrix(SIM.item_pearson_similarity(r)).select("business_id", "neighbour_id", "w")
+    rated = defaultdict(set)
+    for u, b, _ in r.collect():
+        rated[u].add(b)
+    want = sorted(
+        {(u, j) for j, i, w in m.collect() if w > 0 for u, mine in rated.items() if i in mine and j not in mine}
+    )
+    got = sorted(map(tuple, CF.unrated_candidates(r, m, partitions=3, rows_per_task=rows_per_task).collect()))
+    assert got == want
