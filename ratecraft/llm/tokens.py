@@ -1,9 +1,8 @@
-"""Exact tokenization of many texts that share most of their words."""
+"""Exact tokenization of many texts."""
 
 from __future__ import annotations
 
 import functools
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from ratecraft.llm.merges import WordMerges
+
 SLICE_BYTES = 4 << 20
+#: UTF-8 bytes below this write letters up to U+00FF, which have one lower-case
+#: form of the same length and are already composed.
+PLAIN_END = 0xC4
+PLAIN_BYTES = 32
 
 
 def share_file(spark: SparkSession, path: str) -> Broadcast:
@@ -38,51 +43,73 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes behind long strings, and where each string begins and how long it is."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    text = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
+    return text, bounds[:-1], np.diff(bounds)
+
+
 class WordTokenizer:
-    """Token ids of whole texts for tokenizers that drop white space.
+    """Token ids of whole texts for tokenizers that ignore case and white space.
 
     Such a tokenizer never forms a token across white space, so a text's ids
-    are the ids of its words in order.  Words are encoded by the library and
-    remembered, up to ``remembered`` of them.
+    are the ids of its words in order, and each distinct word of a batch is
+    encoded once.  Plain words (Latin letters, then full stops or commas) are
+    merged here, all others encoded by the library.
     """
 
-    def __init__(self, spec: str, remembered: int = 400_000):
+    def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self._library(["a b", "a", "b", " \n"]) != [
-            b"".join(self._library(["a", "b"])), *self._library(["a", "b"]), b"",
-        ]:
-            raise ValueError("this tokenizer keeps white space; words can't be encoded one by one")
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        whole, *apart, nothing = [
+            e.ids for e in self.tokenizer.encode_batch(["DA.,b", "da", ".,", "b", " \n"], add_special_tokens=False)
+        ]
+        if whole != [i for ids in apart for i in ids] or nothing:
+            raise ValueError("this tokenizer's words can't be encoded one by one")
+        self.merges = WordMerges(spec)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and where each text's ids begin and end."""
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self._library(new)))
-        ids = [self.known[w] for w in words]
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begins = np.cumsum(lengths) - lengths
-        order = coded.indices.to_numpy()
-        ends = np.cumsum(lengths[order])
-        total = int(ends[-1]) if len(ends) else 0
-        source = np.repeat(begins[order] - (ends - lengths[order]), lengths[order])
-        bounds = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return flat[source + np.arange(total)], bounds
+        words = coded.dictionary
+        letters = pc.utf8_rtrim(words, characters=".,")
+        text, begins, lengths = raw(words)
+        kept = raw(letters)[2]
+        plain = pc.utf8_is_alpha(letters).to_numpy(zero_copy_only=False) & (kept <= PLAIN_BYTES)
+        if len(words):
+            plain &= np.maximum.reduceat(text, begins) < PLAIN_END
+        # Each word is two parts: its letters and the marks after them, or all of it and nothing.
+        stems = pc.utf8_lower(letters.filter(pa.array(plain))).dictionary_encode()
+        marks = np.where(plain, lengths - kept, 0)
+        rest = self.tokenizer.encode_batch_fast(
+            words.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False
+        )
+        rest = [np.array(e.ids, np.uint32) for e in rest]
+        found = [
+            self.merges.merge(*raw(stems.dictionary)),
+            self.merges.merge(text, begins + kept, marks),
+            (np.concatenate([*rest, np.empty(0, np.uint32)]), np.fromiter(map(len, rest), np.int64, len(rest))),
+        ]
+        flat = np.concatenate([ids for ids, _ in found])
+        counts = np.concatenate([n for _, n in found])
+        parts = np.empty((len(words), 2), np.int64)
+        parts[plain, 0] = stems.indices.to_numpy()
+        parts[:, 1] = len(stems.dictionary) + np.arange(len(words))
+        parts[~plain, 0] = len(stems.dictionary) + len(words) + np.arange(len(rest))
+
+        order = parts[coded.indices.to_numpy()].ravel()
+        sizes = counts[order]
+        ends = np.cumsum(sizes)
+        source = np.repeat((np.cumsum(counts) - counts)[order] - (ends - sizes), sizes)
+        bounds = np.concatenate([[0], ends])[2 * (split.offsets.to_numpy() - split.offsets[0].as_py())]
+        return flat[source + np.arange(len(source))], bounds
 
 
 @functools.lru_cache(maxsize=2)
 def word_tokenizer(spec: str) -> WordTokenizer:
-    """One per Python worker, so that remembered words serve all its tasks."""
+    """One per Python worker."""
     return WordTokenizer(spec)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ratecraft.llm.merges import WordMerges, byte_letters
 from ratecraft.llm.tokens import share_file, slices, strings
 
 #: White space as the tokenizer's splitting rule has it; Python's own class is wider.
@@ -35,6 +36,8 @@ WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
 
 LEXICON_WORDS = 50_000
 REMEMBERED = 300_000
+#: Longer runs of letters are left to the library.
+LONGEST = 32
 
 
 def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> list[str]:
@@ -163,11 +166,8 @@ class ByteCodec:
         self.lexicon = Lexicon(**maps)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        # The vocabulary writes each byte as one printable character: itself
-        # where it is printable, else the next free character from 256 on.
-        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        rest = [b for b in range(256) if b not in printable]
-        byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+        self.merges = WordMerges(spec)
+        byte = {letter: b for b, letter in byte_letters().items()}
         vocab = self.tokenizer.get_vocab()
         self.pieces = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
@@ -182,8 +182,12 @@ class ByteCodec:
         for w, r in zip(new, ranks.tolist()):
             if r >= 0:
                 self.known[w] = self.ids[self.ends[r] : self.ends[r + 1]].tobytes()
-        merged = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(unseen, merged))
+        # A run of letters is one word to the tokenizer; it splits anything else itself.
+        plain = [w for w in unseen if w.lstrip(" ").isalpha() and len(w) <= LONGEST]
+        self.known.update(zip(plain, self.merges.merge_words([w.encode() for w in plain])))
+        other = [w for w in unseen if w not in self.known]
+        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(other, found))
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text; special strings in a text become their own ids."""
