@@ -173,3 +173,9 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and the group of near copies it belongs to."""
     found = near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the smallest doc_id of every group of near copies."""
+    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
