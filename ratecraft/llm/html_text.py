@@ -58,7 +58,7 @@ def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         name = (tag[3] or "").lower()
         if not name:
             continue
-        closing, attributes = tag[2], tag[4]
+        closing, attributes, within = tag[2], tag[4], bool(side)
         if side:
             if name == side and name not in VOID and not attributes.endswith("/"):
                 depth += -1 if closing else 1
@@ -70,7 +70,7 @@ def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             side, depth = name, 1
         if name == "article":
             article = max(0, article + (-1 if closing else 1))
-        yield name, "", article > 0, bool(side)
+        yield name, "", article > 0, bool(side) or within
     if at < len(page):
         yield "", page[at:], article > 0, bool(side)
 
@@ -79,7 +79,8 @@ def evidence(page: str) -> Counter:
     """How often each tag, and words (""), occur inside and outside the marked article."""
     found = Counter()
     for name, text, article, side in pieces(page):
-        found[name, article and not side] += 1 if name else len(text.split())
+        if not side:
+            found[name, article] += 1 if name else len(text.split())
     return found
 
 
@@ -104,7 +105,7 @@ def learn_weights(pages: DataFrame, rows: int = TRAINING_PAGES) -> dict[str, flo
     weights = {"": 1.0}
     for row in counts.orderBy(F.desc("n"), "name").limit(200).collect():
         odds = math.log((row.a + 1) / (row.n - row.a + 1))
-        weights[row.name] = max(0.2, odds) if row.name == "" else min(-0.1, odds)
+        weights[row.name] = min(3.0, max(0.2, odds)) if row.name == "" else min(-0.1, odds)
     return weights
 
 
@@ -120,10 +121,9 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     for i, (name, text, _, side) in enumerate(parts):
         if total <= 0:
             total, begin = 0.0, i
-        if name:
-            total += weights.get(name, other)
-        else:
-            total += len(text.split()) * (-word if side else word)
+        if side:
+            continue  # left out of the text anyway, so an advert doesn't split the article
+        total += weights.get(name, other) if name else len(text.split()) * word
         if total > best:
             best, region = total, (begin, i + 1)
     out = []

@@ -248,6 +248,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A cut inside a character leaves U+FFFD.
     """
-    use = lambda kept, n_removed, n_runs: {"kept": kept.decode("utf-8", "replace")}
+    use = lambda kept, n_removed, n_runs: {"kept": kept.decode("utf-8", "replace")}
     cut = without_ranges(docs, repeated_ranges(docs), "kept string", use)
     return cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("cut.kept"))).select(*docs.columns)
