@@ -105,8 +105,9 @@ def pearson_from_sums(sums: DataFrame, min_corated: int = 2, count: str = "n") -
     vy = n * F.col("syy") - F.col("sy") * F.col("sy")
     cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
     w = cov / F.sqrt(vx * vy)
+    noise = 1e-12  # sums of equal fractional ratings may differ from a zero variance by rounding
     return (
-        sums.where((F.col("n") >= min_corated) & (vx > 0) & (vy > 0))
+        sums.where((F.col("n") >= min_corated) & (vx > noise * n * F.col("sxx")) & (vy > noise * n * F.col("syy")))
         .select(
             "business_i",
             "business_j",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecraft.sources import loaders as L
-from ratecraft.sources.storage import run_dir
+from ratecraft.sources.storage import exists, run_dir
 from ratecraft.streaming import jobs as S
 
 
@@ -56,10 +56,12 @@ def stream_tip_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The evaluation report once every predictions file has been read."""
+    """The evaluation report, replaced after every micro-batch, once all files have been read."""
     p = _paths(spark, "stream_evaluate_predictions")
-    S.run_to_completion(S.start_latest_predictions(spark, tables_dir, p))
-    return S.current_report(spark, p.output, L.load(spark, tables_dir, "truth"))
+    truth = L.load(spark, tables_dir, "truth")
+    S.run_to_completion(S.start_latest_predictions(spark, tables_dir, p, truth=truth))
+    report = S.report_path(p.output)
+    return spark.read.parquet(report) if exists(spark, report) else S.current_report(spark, p.output, truth)
 
 
 def stream_score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

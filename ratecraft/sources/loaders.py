@@ -109,8 +109,8 @@ def classify_businesses(raw: DataFrame) -> DataFrame:
 
 
 def business_profile_rows(raw: DataFrame) -> DataFrame:
-    """Business profiles having stars and review_count; other fields untouched."""
-    return raw.where(F.col("stars").isNotNull() & F.col("review_count").isNotNull())
+    """Business profiles that ``classify_businesses`` accepts; other fields untouched."""
+    return classify_businesses(raw).where(F.col("reason").isNull()).drop("reason")
 
 
 def classify_checkins(raw: DataFrame) -> DataFrame:

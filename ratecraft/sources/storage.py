@@ -13,19 +13,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``; a storage that can't be asked raises."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir``.
 
     Falls back to the SparkContext's checkpoint folder when only that is set.
     When neither is configured, a folder under the SQL warehouse directory
     (which a cluster keeps on shared storage) is taken and recorded as the
-    session's checkpoint folder, so every later job agrees on it.
+    session's checkpoint folder, so every later job agrees on it.  A cluster
+    whose warehouse is on a local disk has no shared folder, which is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_ratecraft_work")
         d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")

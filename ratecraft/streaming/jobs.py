@@ -28,6 +28,7 @@ from ratecraft.functions.columns import map_value_sum_skip_nulls
 from ratecraft.operators import evaluation as EV
 from ratecraft.sources import loaders as L
 from ratecraft.sources.schemas import TABLE_SCHEMAS
+from ratecraft.sources.storage import exists
 
 PAIR = ["user_id", "business_id"]
 
@@ -79,10 +80,9 @@ def changelog_writer(output: str):
 def changelog_table(spark: SparkSession, output: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The current table of a changelog: for each key, its row from the latest batch."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(output)
-    except Exception:
+    if not exists(spark, output):
         return spark.createDataFrame([], schema)
+    log = spark.read.schema(full).parquet(output)
     values = [c for c in schema.names if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -137,11 +137,18 @@ def start_ingest_reviews(
 # ---------------------------------------------------------------- running aggregates
 
 
-def _start_changelog(agg: DataFrame, paths: StreamPaths):
+def _start_changelog(agg: DataFrame, paths: StreamPaths, after_batch=None):
+    write = changelog_writer(paths.output)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if after_batch:
+            after_batch()
+
     return (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(changelog_writer(paths.output))
+        .foreachBatch(update)
         .trigger(availableNow=True)
         .start()
     )
@@ -229,15 +236,31 @@ LATEST_PREDICTION_SCHEMA = T.StructType(
 
 
 def start_latest_predictions(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    paths: StreamPaths,
+    max_files_per_trigger: int | None = None,
+    truth: DataFrame | None = None,
 ):
-    """Per pair, the usable prediction with the largest line_no seen so far."""
+    """Per pair, the usable prediction with the largest line_no seen so far.
+
+    With ``truth``, every micro-batch also replaces the report at
+    ``report_path(paths.output)``.
+    """
+
+    def report() -> None:
+        current_report(spark, paths.output, truth).write.mode("overwrite").parquet(report_path(paths.output))
+
     raw = read_stream(spark, source_dir, "predictions", max_files_per_trigger)
     valid = L.classify_predictions(raw).where(F.col("reason").isNull())
     agg = valid.groupBy(*PAIR).agg(
         F.max_by("prediction", "line_no").alias("prediction"), F.max("line_no").alias("line_no")
     )
-    return _start_changelog(agg, paths)
+    return _start_changelog(agg, paths, report if truth is not None else None)
+
+
+def report_path(output: str) -> str:
+    return f"{output}_report"
 
 
 def current_report(spark: SparkSession, output: str, truth: DataFrame) -> DataFrame:
@@ -267,7 +290,8 @@ def start_score_pairs(
     from ratecraft.operators import features as FT
 
     raw = read_stream(spark, source_dir, "val_ratings", max_files_per_trigger)
-    pairs = L.score_pair_rows(raw)
+    # Scoring costs far more than reading, so each file's pairs go to all cores.
+    pairs = L.score_pair_rows(raw).repartition(spark.sparkContext.defaultParallelism)
     matrix = FT.scoring_matrix(pairs, users, businesses, checkins)
     assembled = FT.assemble(matrix, model.feature_columns, keys=("line_no", "user_id", "business_id"), label=None)
     scored = model.predict(assembled).select(
