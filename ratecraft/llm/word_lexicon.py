@@ -29,7 +29,7 @@ from ratecraft.llm.merges import WordMerges, byte_letters
 from ratecraft.llm.tokens import share_file, slices, strings
 
 #: White space as the tokenizer's splitting rule has it; Python's own class is wider.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that are always split apart: a word with the space before it, or
 #: white space up to the last character before a word.
 WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
