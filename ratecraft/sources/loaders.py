@@ -159,9 +159,9 @@ def review_rows(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- lazy loaders by name
 
 
-def load(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Usable rows of input table ``name``, as the operators consume them."""
-    raw = read_table(spark, tables_dir, _SOURCE[name], fmt)
+    raw = read_table(spark, tables_dir, _SOURCE[name])
     return _ROWS[name](raw)
 
 

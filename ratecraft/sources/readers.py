@@ -1,78 +1,16 @@
 """Scans of the input tables, always under a declared schema.
 
 Tables are stored one per name under a folder (``<folder>/<name>.parquet``).
-The original exports were CSV (ratings, predictions) and JSON lines
-(profiles, check-ins, tips, reviews); those formats are read with the same
-schemas, so every later operator is format-agnostic.
+``text_files`` turns the original CSV and JSON exports into such a folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratecraft.sources.schemas import TABLE_SCHEMAS
 
 
-def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
-
-
-def read_table(
-    spark: SparkSession,
-    tables_dir: str,
-    name: str,
-    fmt: str = "parquet",
-    schema: T.StructType | None = None,
-) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema."""
-    schema = schema or TABLE_SCHEMAS[name]
-    path = table_path(tables_dir, name, fmt)
-    if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    if fmt == "json":
-        return read_json_lines(spark, path, schema)
-    if fmt == "csv":
-        return read_csv(spark, path, schema)
-    raise ValueError(f"unsupported format {fmt!r}")
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """One JSON object per line; a malformed line stops the read."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """CSV with a header line, fields taken by position under ``schema``.
-
-    Extra trailing columns are ignored (a pairs file may carry stars).  Header
-    lines repeated inside concatenated files come through as rows whose first
-    field equals the first header name; the loaders drop them.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-
-
-def read_ratings_text(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
-    """Ratings from a ``user,business,stars`` text file split by position.
-
-    Every line equal to ``header`` (default: the file's first line) is dropped,
-    which also removes header lines repeated by concatenation.  No quote
-    handling is done, as in the original exports.
-    """
-    lines = spark.read.text(path)
-    if header is None:
-        header = lines.first()["value"]
-    parts = F.split(F.col("value"), ",", -1)
-    return lines.where(F.col("value") != F.lit(header)).select(
-        F.get(parts, 0).alias("user_id"),
-        F.get(parts, 1).alias("business_id"),
-        F.get(parts, 2).try_cast("double").alias("stars"),
-    )
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
