@@ -10,6 +10,10 @@ Stretches that occur several times as a whole are repeats throughout; they are
 folded into one with a count.  Where an anchor has different stretches, these
 are suffix-sorted in shards: neighbours with a common prefix of ``length``
 bytes are repeats, and the sorted shards are merged by binary search.
+
+An anchor with more different stretches than one task can sort, as a passage
+in a large share of all documents has, is worked on by all tasks instead: its
+strings are dealt by their hashes, and those found in two stretches are repeats.
 """
 
 from __future__ import annotations
@@ -25,7 +29,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.blocks import meeting_blocks
 from ratecraft.llm.suffix_array import common_prefixes, suffix_array
 from ratecraft.llm.tokens import raw, slices
 from ratecraft.sources.storage import materialize, run_dir
@@ -34,7 +37,7 @@ LENGTH = 400
 GRAM = 160
 SLICE_BYTES = 1 << 20
 SHARD_BYTES = 1 << 20
-#: Stretches that one task sorts.
+#: Stretches that one task sorts, and the most of one anchor that are sorted at all.
 TASK_ROWS = 20_000
 
 BASE = 0x9E3779B97F4A7C15
@@ -165,6 +168,45 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def shared_strings(stretches: DataFrame, length: int) -> DataFrame:
+    """Runs of strings (``first``, ``last``) that occur in another stretch of the same anchor too.
+
+    ``stretches`` has ``anchor``, ``content``, ``copies`` and ``text``; only
+    those with one copy are reported.  The work grows with the number of
+    strings, and no task holds an anchor's stretches together.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for part in slices(batch.column("text").cast(pa.large_binary()), SLICE_BYTES):
+                text, begins, sizes = raw(part)
+                shift, end = begins[0], begins[-1] + sizes[-1]
+                strings = np.maximum(sizes - length + 1, 0)
+                owner = np.repeat(np.arange(len(part)), strings)
+                at = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
+                start = begins[owner] - shift + at
+                keys = RollingHash(text[shift:end])(start, start + length)
+                own = batch.slice(row, len(part)).select(["anchor", "content", "copies"]).take(pa.array(owner))
+                row += len(part)
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(at), pa.array(keys.view(np.int64))], ["anchor", "content", "copies", "at", "key"]
+                )
+
+    @F.arrow_udf("array<struct<first: long, last: long>>")
+    def joined(places: pa.Array) -> pa.Array:
+        found = [runs(np.bincount(p) > 0) for p in places.to_pylist()]
+        pairs = [[{"first": x, "last": y} for x, y in zip(a.tolist(), b.tolist())] for a, b in found]
+        return pa.array(pairs, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))
+
+    spelt = stretches.mapInArrow(spell, "anchor long, content long, copies long, at long, key long")
+    # Equal strings of one anchor never lie in the same stretch.
+    several = spelt.groupBy("anchor", "key").agg(F.min("content").alias("a"), F.max("content").alias("b"))
+    found = spelt.filter("copies = 1").join(several.filter("a != b").select("anchor", "key"), ["anchor", "key"])
+    places = found.groupBy("anchor", "content").agg(F.collect_list("at").alias("places"))
+    return places.select("anchor", "content", F.inline(joined("places")))
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``stop``) covered by strings that occur elsewhere too."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
@@ -177,9 +219,12 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
         spark, distinct.join(several, "anchor").select("anchor", "content", "copies", "one.*"), f"{folder}/mixed"
     )
     text = F.substring(F.col("text").cast("binary"), F.col("begin").cast("int") + 1, F.col("strings").cast("int") + length - 1)
-    fetched = mixed.join(docs.select("doc_id", "text"), "doc_id").select("anchor", "content", "copies", text.alias("text"))
     tasks = max(1, math.ceil(mixed.count() / TASK_ROWS))
-    met = meeting_blocks(fetched, "anchor", F.col("content"), TASK_ROWS) if tasks > 1 else fetched.withColumn("block", F.lit(0))
+    # At most one anchor for every TASK_ROWS stretches.
+    hot = [r.anchor for r in mixed.groupBy("anchor").count().filter(F.col("count") > TASK_ROWS).collect()] if tasks > 1 else []
+
+    def fetched(chosen: DataFrame) -> DataFrame:
+        return chosen.join(docs.select("doc_id", "text"), "doc_id").select("anchor", "content", "copies", text.alias("text"))
 
     def sort(table: pa.Table) -> pa.Table:
         table = table.group_by(["anchor", "content"], use_threads=False).aggregate([("text", "first"), ("copies", "first")])
@@ -193,8 +238,10 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
         part = table.select(["anchor", "content"]).take(pa.array(row))
         return part.append_column("first", pa.array(a)).append_column("last", pa.array(b))
 
-    met = met.withColumn("task", F.pmod("block", F.lit(tasks))).drop("block")
-    partly = met.groupBy("task").applyInArrow(sort, "anchor long, content long, first long, last long")
+    dealt = fetched(mixed.filter(~F.col("anchor").isin(hot))).withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
+    partly = dealt.groupBy("task").applyInArrow(sort, "anchor long, content long, first long, last long")
+    if hot:
+        partly = partly.union(shared_strings(fetched(mixed.filter(F.col("anchor").isin(hot))), length))
     wholly = distinct.filter("copies > 1").select("anchor", "content", F.lit(0).cast("long"), F.col("one.strings"))
     return placed.join(wholly.union(partly).toDF("anchor", "content", "first", "last"), ["anchor", "content"]).select(
         "doc_id", (F.col("begin") + F.col("first")).alias("start"), (F.col("begin") + F.col("last") + length - 1).alias("stop")

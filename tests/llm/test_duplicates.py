@@ -44,6 +44,29 @@ def test_repeated_ranges_cover_exactly_the_repeats(spark):
     assert {(x.doc_id, q) for x in found for q in range(x.start, x.stop)} == want
 
 
+def test_no_task_gets_all_stretches_of_a_common_passage(spark, monkeypatch):
+    r = random.Random(14)
+    length, passage = 40, "".join(r.choices("abcdefgh", k=30))
+    part = lambda: "".join(r.choices("abcdefgh", k=40))
+    lefts = [part() for _ in range(150)]
+    # Some share a little more than the passage, so that strings repeat in part of a stretch.
+    texts = [lefts[i % 150] + passage + part() for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    covered = lambda: {(x.doc_id, q) for x in repeats.repeated_ranges(docs, length, 16).collect() for q in range(x.start, x.stop)}
+    want = covered()
+    assert len(want) >= 300 * length
+    sort = repeats.repeated_strings
+
+    def bounded(stretches, length):
+        if len(stretches) > 100:
+            raise MemoryError(f"{len(stretches)} stretches in one task")
+        return sort(stretches, length)
+
+    monkeypatch.setattr(repeats, "TASK_ROWS", 20)
+    monkeypatch.setattr(repeats, "repeated_strings", bounded)
+    assert covered() == want
+
+
 def test_repeats_are_merged_across_shards(monkeypatch):
     r = np.random.default_rng(5)
     base = r.integers(0, 4, 3000).astype(np.uint8)
