@@ -99,7 +99,7 @@ def profiles(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.nda
 
 
 def language(text: Column, learned: dict[str, np.ndarray]) -> Column:
-    """A struct of the closest language and the cosine with it, at least 0.
+    """A struct of the closest language, the cosine with it, at least 0, and whether there are letters.
 
     Texts that are null or have no letter are UNKNOWN with score 0; so are all
     texts if nothing was learned.  Ties go to the language first in order.
@@ -107,13 +107,14 @@ def language(text: Column, learned: dict[str, np.ndarray]) -> Column:
     names = sorted(learned)
     table = np.array([learned[n] for n in names], np.float32).reshape(len(names), DIMENSIONS).T
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, letters boolean")
     def closest(column: pa.Array) -> pa.Array:
-        langs, scores, bundle = [], [], Bundler()
+        langs, scores, letters, bundle = [], [], [], Bundler()
         for part in slices(strings(column)):
             found = [trigrams(t) for t in part.to_pylist()]
             bundle.learn(np.unique(np.concatenate([g for g, _ in found])))
             for grams, counts in found:
+                letters.append(len(grams) > 0)
                 if not len(grams) or not names:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
@@ -123,7 +124,10 @@ def language(text: Column, learned: dict[str, np.ndarray]) -> Column:
                 best = int(cosines.argmax())
                 langs.append(names[best])
                 scores.append(min(1.0, max(0.0, float(cosines[best]))))
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+        return pa.StructArray.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.bool_())],
+            ["lang", "score", "letters"],
+        )
 
     return closest(text)
 
@@ -143,6 +147,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose text is in no language: null, or without a letter."""
+    """``docs`` without those whose text is in no language: null, or without a letter.
+
+    Texts with letters also stay if no language could be learned from ``docs``.
+    """
     found = language(F.col("text"), profiles(docs.filter(~held_out())))
-    return docs.withColumn("found", found).filter(F.col("found.lang") != UNKNOWN).select(*docs.columns)
+    return docs.withColumn("found", found).filter("found.letters").select(*docs.columns)

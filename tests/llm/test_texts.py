@@ -81,6 +81,8 @@ def test_languages_of_held_out_texts(spark):
     assert all(x.f.lang == "und" and x.f.score == 0 for x in found if x.doc_id >= 900)
     kept = language_id.keep_known_languages(docs)
     assert kept.columns == docs.columns and kept.count() == 200
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {x.doc_id for x in language_id.keep_known_languages(unlabelled).collect()} == set(range(200))
 
 
 def test_pipeline_stages_take_effect(spark, tmp_path):
