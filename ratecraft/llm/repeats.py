@@ -293,8 +293,11 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated string cut out of ``text``; other columns as they were.
 
-    A cut inside a character leaves U+FFFD.
+    A cut inside a character leaves U+FFFD.  Documents are told apart by doc_id
+    and text, so null and repeated ids do no harm.
     """
     use = lambda kept, n_removed, n_runs: {"kept": kept.decode("utf-8", "replace")}
-    cut = without_ranges(docs, repeated_ranges(docs), "kept string", use)
-    return cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("cut.kept"))).select(*docs.columns)
+    named = docs.withColumns({"_doc_id": F.col("doc_id"), "doc_id": F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")})
+    cut = without_ranges(named, repeated_ranges(named), "kept string", use)
+    text = F.when(F.col("text").isNotNull(), F.col("cut.kept"))
+    return cut.withColumns({"doc_id": F.col("_doc_id"), "text": text}).select(*docs.columns)

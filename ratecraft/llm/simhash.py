@@ -176,6 +176,17 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest doc_id of every group of near copies."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with exactly one row of every group of near copies: that with the smallest doc_id.
+
+    A null doc_id comes after all others.  Rows that share a doc_id but not
+    their text are different documents; rows that share both are one.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "one_of_each")
+    row = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", row.alias("row"))
+    marked = docs.select(fingerprint(F.col("text")).alias("node"), first.alias("first"))
+    prints = marked.groupBy("node").agg(F.min("first").alias("first")).withColumn("fingerprint", F.col("node"))
+    prints = materialize(spark, prints, f"{folder}/fingerprints")
+    groups = prints.join(near_groups(prints.select("node", "fingerprint")), "node", "left")
+    kept = groups.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

@@ -93,6 +93,18 @@ def test_simhash_groups_equal_brute_force(spark):
     assert kept.columns == docs.columns and {x.doc_id for x in kept.collect()} == set(labels.tolist())
 
 
+def test_repeated_rows_and_null_ids_lose_no_text(spark):
+    r = random.Random(15)
+    text = lambda: " ".join("".join(r.choices("abcdefghijklmnop", k=6)) for _ in range(100))
+    a, b, c, d, e = (text() for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, c), (None, d), (None, d), (3, None), (None, None), (4, e), (0, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted([(1, a), (2, b), (2, c), (None, d), (3, None), (0, e)], key=str)
+    kept = simhash.keep_one_of_each(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == want
+    assert sorted(map(tuple, repeats.remove_repeats(kept).collect()), key=str) == want
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20, 40)] + [(5, i) for i in range(6, 15)] + [(3, 3)]
     got = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
