@@ -25,7 +25,7 @@ END_ID = 2
 #: Remainders that one task packs; each group leaves a few windows part-filled.
 GROUP = 100_000
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 
 class RoomTree:
@@ -100,11 +100,14 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) ->
                 for name, a, b in zip(names.slice(row, len(part)).to_pylist(), bounds, bounds[1:]):
                     own = np.concatenate([ids[a:b], end])
                     out += [
-                        (name, s, len(x := own[s : s + window]), zlib.crc32(x), len(own))
+                        (name, s, len(x := own[s : s + window]), zlib.crc32(x), len(own), x)
                         for s in range(0, len(own), window)
                     ]
                 row += len(part)
-                columns = [pa.array(c, pa.int64()) for c in zip(*out)]
+                *numbers, pieces = zip(*out)
+                columns = [pa.array(c, pa.int64()) for c in numbers]
+                ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.concatenate(pieces).view(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PIECES.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
@@ -113,37 +116,55 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) ->
 def pack(pieces: DataFrame, window: int = WINDOW, group: int = GROUP) -> DataFrame:
     """``pieces`` with the sequence that each is in and its offset there.
 
-    ``pieces`` must be a written table, as it is counted first.  Groups are
+    ``pieces`` must be a written table with a unique number ``piece``.  Groups are
     drawn by a hash of the piece, so no document or source gathers in one task;
-    the same input always gives the same sequences.
+    the same input always gives the same sequences.  The ids stay out of the
+    groups, which would be too large with them, and are joined to their places.
     """
     n_groups = max(1, round(pieces.count() / group))
-    schema = f"{PIECES}, sequence_id long, offset long"
+    schema = "piece long, sequence_id long, offset long"
 
     def fill(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        table = table.drop_columns("pack_group").sort_by(
+        table = table.sort_by(
             [(c, "ascending") for c in ("doc_id", "start", "ids_crc32")]
         )
         number, offset = best_fit_decreasing(table["length"].to_numpy(), window)
         first = key[0].as_py() << 32
-        return table.append_column("sequence_id", pa.array(number + first)).append_column(
-            "offset", pa.array(offset)
-        )
+        return pa.table({"piece": table["piece"], "sequence_id": number + first, "offset": offset})
 
     dealt = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(n_groups))
-    return pieces.withColumn("pack_group", dealt).groupBy("pack_group").applyInArrow(fill, schema)
+    light = pieces.select("piece", "doc_id", "start", "length", "ids_crc32", dealt.alias("pack_group"))
+    placed = light.groupBy("pack_group").applyInArrow(fill, schema)
+    return pieces.join(placed, "piece").select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def packed_documents(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Every piece of every document with its place in the training sequences."""
+    """Every piece of every document with its place in the training sequences.
+
+    ``ids_crc32`` stands for its ids, as little-endian 32-bit numbers.
+    """
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack_documents(docs, tokenizer_dir)
+    return pack_documents(docs, tokenizer_dir).select(
+        "doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``docs`` cut, written as a table of pieces (tokenized once), and packed."""
+    """The ids of ``docs`` in pieces, each with its sequence and its offset there.
+
+    The pieces are written as a table first, so texts are tokenized once.
+    """
     spark = docs.sparkSession
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(materialize(spark, cut_documents(docs, path), run_dir(spark, "packing")))
+    pieces = cut_documents(docs, path).withColumn("piece", F.monotonically_increasing_id())
+    return pack(materialize(spark, pieces, run_dir(spark, "packing")))

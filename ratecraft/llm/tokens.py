@@ -81,7 +81,8 @@ class WordTokenizer:
         kept = raw(letters)[2]
         plain = pc.utf8_is_alpha(letters).to_numpy(zero_copy_only=False) & (kept <= PLAIN_BYTES)
         if len(words):
-            plain &= np.maximum.reduceat(text, begins) < PLAIN_END
+            # The last word may be empty and so begin past the end.
+            plain &= np.maximum.reduceat(np.append(text, np.uint8(0)), begins) < PLAIN_END
         # Each word is two parts: its letters and the marks after them, or all of it and nothing.
         stems = pc.utf8_lower(letters.filter(pa.array(plain))).dictionary_encode()
         marks = np.where(plain, lengths - kept, 0)

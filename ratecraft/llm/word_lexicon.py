@@ -10,7 +10,6 @@ results never depend on what the lexicon holds.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 import tempfile
@@ -207,8 +206,8 @@ class ByteCodec:
 _codecs: dict[str, ByteCodec] = {}
 
 
-def digests(text: Column, tokenizer_file: str, docs: DataFrame) -> Column:
-    """Encodes and decodes each whole text of ``docs``; a struct of count and checksums.
+def coded(text: Column, tokenizer_file: str, docs: DataFrame) -> Column:
+    """A struct of the ``ids`` of each whole text of ``docs`` and the text ``decoded`` from them.
 
     Null counts as the empty text, which has no ids.
     """
@@ -216,26 +215,23 @@ def digests(text: Column, tokenizer_file: str, docs: DataFrame) -> Column:
     arrays = docs.sparkSession.sparkContext.broadcast(compile_lexicon(shared.value, frequent_words(docs)))
     key = uuid.uuid4().hex
 
-    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digest(column: pa.Array) -> pa.Array:
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both_ways(column: pa.Array) -> pa.Array:
         if key not in _codecs:
             _codecs.clear()
             _codecs[key] = ByteCodec(shared.value, arrays.value)
-        codec, out = _codecs[key], []
+        codec, coded, decoded = _codecs[key], [], []
         for part in slices(strings(column)):
             for ids in codec.encode(part.to_pylist()):
-                out.append((
-                    len(ids),
-                    hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
-                    hashlib.sha256(codec.decode(ids).encode()).hexdigest(),
-                ))
-        counts, coded, decoded = zip(*out) if out else ((), (), ())
+                coded.append(array("i", ids))
+                decoded.append(codec.decode(ids))
+        ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+        values = np.frombuffer(b"".join(coded), np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())],
-            ["n_tokens", "ids_sha256", "decoded_sha256"],
+            [pa.ListArray.from_arrays(ends, values), pa.array(decoded, pa.string())], ["ids", "decoded"]
         )
 
-    return digest(text)
+    return both_ways(text)
 
 
 def encoded_documents(
@@ -244,4 +240,9 @@ def encoded_documents(
     """Token count and checksums of the ids and the decoded text of every document."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return docs.select("doc_id", digests(F.col("text"), path, docs).alias("d")).select("doc_id", "d.*")
+    return docs.select("doc_id", coded(F.col("text"), path, docs).alias("d")).select(
+        "doc_id",
+        F.size("d.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("d.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("d.decoded", 256).alias("decoded_sha256"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -67,7 +68,7 @@ def test_best_fit_takes_the_tightest_window():
     assert lengths.sum() / (100 * (number.max() + 1)) > 0.98
 
 
-def test_packed_pieces_hold_every_id_once(spark):
+def test_packed_pieces_hold_every_id_once(spark, tmp_path):
     library = Tokenizer.from_file(WORDS)
     texts = [None, "", "a b c", "word " * 10_000, "a b c"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -77,8 +78,28 @@ def test_packed_pieces_hold_every_id_once(spark):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         assert [r.start for r in own] == list(range(0, len(ids), 4096))
         assert sum(r.length for r in own) == len(ids) == own[0].doc_tokens
-        assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in own)
+        assert all(r.ids == ids[r.start : r.start + r.length].tolist() for r in own)
     assert packing.pack_documents(docs.filter("false"), FOLDER).count() == 0
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for r in packing.packed_documents(spark, str(tmp_path), FOLDER).collect():
+        ids = np.array(library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [2], np.uint32)
+        assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
+
+
+def test_codec_returns_ids_and_texts(spark, tmp_path):
+    library = Tokenizer.from_file(BYTES)
+    texts = [None, "", *odd_texts(50, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = docs.select("doc_id", word_lexicon.coded(F.col("text"), BYTES, docs).alias("d")).select("doc_id", "d.*").collect()
+    want = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
+    assert {r.doc_id: r.ids for r in rows} == want
+    decoded = {i: library.decode(ids, skip_special_tokens=False) for i, ids in want.items()}
+    assert {r.doc_id: r.decoded for r in rows} == decoded
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for r in word_lexicon.encoded_documents(spark, str(tmp_path), FOLDER).collect():
+        ids = want[r.doc_id]
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), sha(",".join(map(str, ids))), sha(decoded[r.doc_id]))
 
 
 def test_lexicon_ranks_words_and_rejects_others():
