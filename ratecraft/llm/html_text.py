@@ -42,15 +42,69 @@ INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong strike sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose end tag may be left out: what ends them when it opens, and what they can't be left through.
+ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr"}, {"table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+}
+ENDED_BY |= dict.fromkeys(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split(),
+    ({"p"}, {"table", "td", "th", "button"}),
+)
+
+
+class OpenElements:
+    """The elements that are open at a place of a page, outermost first."""
+
+    def __init__(self):
+        self.names: list[str] = []
+        self.counts = Counter()
+
+    def _leave(self, names: set[str], walls: set[str]) -> None:
+        """Close the innermost element in ``names``, and all within it, unless one of ``walls`` is between."""
+        if any(self.counts[n] for n in names):
+            for i in range(len(self.names) - 1, -1, -1):
+                if self.names[i] in names:
+                    self.counts.subtract(self.names[i:])
+                    del self.names[i:]
+                    return
+                if self.names[i] in walls:
+                    return
+
+    def start(self, name: str) -> None:
+        if name in ENDED_BY:
+            self._leave(*ENDED_BY[name])
+
+    def enter(self, name: str) -> None:
+        self.names.append(name)
+        self.counts[name] += 1
+
+    def end(self, name: str) -> None:
+        """An end tag; that of an inline element or a cell's content never closes what is around it."""
+        if name in INLINE:
+            last = next((i for i in range(len(self.names) - 1, -1, -1) if self.names[i] not in INLINE), -1) if self.counts[name] else 0
+            if self.counts[name] and name in self.names[last + 1 :]:
+                self._leave({name}, set())
+        else:
+            self._leave({name}, set() if name in TABLE else {"td", "th"})
+
+
+TABLE = {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "body", "html"}
 
 
 def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """The tags and texts of a page in order: tag name or "", text, in an article, in a side part.
 
-    A side part ends with its own element's end tag, so unclosed tags inside do no harm.
+    A side part ends with its element: at its end tag, at that of an element
+    around it, or where HTML lets the end tag be left out.  It also ends where
+    the main element or, for parts known by their names only, the page's first article opens.
     """
-    at, article = 0, 0
-    side, depth = "", 0
+    at, article, articles = 0, 0, 0
+    opened, side, depth = OpenElements(), "", 0
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
             yield "", page[at : tag.start()], article > 0, bool(side)
@@ -59,16 +113,24 @@ def pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         if not name:
             continue
         closing, attributes, within = tag[2], tag[4], bool(side)
-        if side:
-            if name == side and name not in VOID and not attributes.endswith("/"):
-                depth += -1 if closing else 1
-                if not depth:
-                    side = ""
-        elif not closing and name not in VOID and (
-            name in ASIDE and not (article and name == "header") or name not in ("html", "body", "article", "main") and ASIDE_NAMES.search(attributes)
+        if closing:
+            opened.end(name)
+        else:
+            opened.start(name)
+        if side and (
+            len(opened.names) < depth
+            or not closing and (name == "main" or name == "article" and not articles and side not in ASIDE)
         ):
-            side, depth = name, 1
+            side = ""
+            within = within and closing
+        if not closing and name not in VOID and not (attributes.endswith("/") and name == side):
+            opened.enter(name)
+            if not side and (
+                name in ASIDE and not (article and name == "header") or name not in ("html", "body", "article", "main") and ASIDE_NAMES.search(attributes)
+            ):
+                side, depth = name, len(opened.names)
         if name == "article":
+            articles += not closing
             article = max(0, article + (-1 if closing else 1))
         yield name, "", article > 0, bool(side) or within
     if at < len(page):

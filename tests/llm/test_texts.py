@@ -63,6 +63,24 @@ def test_page_text_is_the_article(spark):
     assert got[99] == "" and got[7] == want
 
 
+def test_side_parts_end_without_their_end_tags():
+    weights = {"": 1.0, "p": -0.5, "div": -0.5}
+    story = "A story that is long enough to be the main text of this page."
+    for page in (
+        f'<body><p class="notice">We use cookies<p>{story}</body>',
+        f'<body><ul><li class="menu-item">Home</ul><p>{story}</p></body>',
+        f'<body><ul><li class="menu-item"><a>Home</a><li>{story}</ul></body>',
+        f'<body><dl><dt class="ad">Buy<dd>{story}</dl></body>',
+        f'<body><table><tr><td class="sidebar">Links<td>{story}</table></body>',
+        f'<body><div><span class="share">Send</div><p>{story}</p></body>',
+        f'<body><div class="banner">Sale<article><p>{story}</p></article></body>',
+        f'<body><nav>Home<main><p>{story}</p></main></body>',
+    ):
+        assert html_text.main_text(page, weights) == story, page
+    nested = f'<p>{story}</p><div class="comments"><ul><li>One<li><div>Two</b></div></ul><p>Three<p>Four</div>'
+    assert html_text.main_text(nested, weights) == story
+
+
 SENTENCES = {
     "en": "the quick brown fox jumps over that lazy dog while the weather is nice and warm".split(),
     "de": "der schnelle braune fuchs springt über den faulen hund während das wetter schön und warm ist".split(),
