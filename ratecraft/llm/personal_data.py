@@ -30,6 +30,8 @@ TRAINING_ROWS = 600
 WINDOWS_PER_TEXT = 3
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: What may start a secret: a digit or @, an assignment, a capital within a word, or a long word.
+OPENING = re.compile(r"(?:[0-9@]|[=:](?=\S)|(?<=\w)[=:]|[a-z][A-Z]|(?<!\S)\S{16})\S*")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 #: Starting only where a run of digits starts finds the same matches in linear time.
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -37,6 +39,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: How secrets in the training texts are recognised; the field learns their make-up.
 SECRET = re.compile(r"\bAKIA[0-9A-Z]{16}\b|\b(?:password|passwd|pwd)=\S+|(?<== \")[0-9a-f]{20,}(?=\")")
+#: Passwords may lack digits, so each is also learned with letters in their place.
+SPELT = str.maketrans("0123456789", "qzxjkvbwyp")
 MARKS = "\"'()[]{}<>,.;:!?"
 
 Span = tuple[int, int, int]  # kind (an index of KINDS), start, end
@@ -69,8 +73,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def windows(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring words, as their places, around those with a digit or an @."""
-    marked = [m.start() for m in re.finditer(r"[0-9@]\S*", text)]
+    """Runs of neighbouring words, as their places, around those that OPENING finds."""
+    marked = [m.start() for m in OPENING.finditer(text)]
     if not marked:
         return
     words = [m.span() for m in re.finditer(r"\S+", text)]
@@ -109,6 +113,7 @@ def traits(text: str, start: int, end: int, before: str, words: int) -> np.ndarr
         f"outer {shape[:1]}{shape[-1:]} {words}",
         f"luhn {12 < len(digits) < 20 and passes_luhn(''.join(digits))}",
         f"assigned {before[-1:] in ('=', ':')} {'=' in span}",
+        f"named {span.partition('=')[0].lower() if '=' in span else ''}",
         f"hex {len(span) > 15 and not set(span.lower()) - set('0123456789abcdef')}",
         f"upper {span.isupper()} {min(len(span), 24) // 4}",
     ]
@@ -200,6 +205,7 @@ def fit(docs: DataFrame, rows: int = TRAINING_ROWS, rounds: int = 4) -> SpanFiel
     other = docs.filter(F.col("text").rlike("[0-9]"))
     chosen = about(secret, rows // 2, "text").union(about(other, rows // 2, "text"))
     texts = sorted(r.t for r in chosen.select(F.explode(near("text")).alias("t")).distinct().collect())
+    texts += sorted({SECRET.sub(lambda m: m[0].translate(SPELT) if "=" in m[0] else m[0], t) for t in texts} - set(texts))
     field = SpanField()
     for turn in range(rounds):
         for text in texts:

@@ -46,6 +46,21 @@ def test_span_field_finds_unseen_secrets(spark):
     assert "@" not in got[100] and "[EMAIL]" in got[100] and "[PHONE]" in got[100]
 
 
+def test_secrets_of_letters_alone_are_masked(spark):
+    # Invented passwords.
+    r = random.Random(12)
+    word = lambda k: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=k))
+    texts = [f"we set password={word(5)}{r.randint(10, 999)}{word(3)} for the old machine {i} today" for i in range(80)]
+    texts += [f"the ratio=high case: version {i} of someThing went well at the start" for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    field = personal_data.fit(docs.select("text"))
+    plain = "they said password=letmeinplease in the middle of a talk"
+    assert personal_data.all_spans(plain, field)[1] == [(4, 10, 32)]
+    assert personal_data.all_spans("note: someThing about an uncharacteristically long word", field)[1] == []
+    fresh = spark.createDataFrame([(plain,)], "text string").select(personal_data.masked(F.col("text"), field))
+    assert fresh.first()[0] == "they said [SECRET] in the middle of a talk"
+
+
 PAGE = """<html><head><title>Menu page</title></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>
 <div class="ad">Buy now</div><article><h1>Head {0}</h1><p>First &amp; <b>bold</b>er   text of some length {0}.
 <div class="promo">Subscribe today</div><p>Second part, long enough to matter.</p></article>
