@@ -28,6 +28,8 @@ SLAB_ROWS = 16_000
 TILE = 2048
 #: Above this share of candidates in a tile, all its cosines are computed at once.
 DENSE = 0.01
+#: More than the rounding error of distances computed for a whole tile at once.
+SLACK = 1e-5
 
 
 def rotation(size: int) -> np.ndarray:
@@ -58,7 +60,7 @@ def count_links(
 
     for i in range(0, len(a), TILE):
         for j in range(i if same else 0, len(b), TILE):
-            near = apart(block, slice(i, i + TILE), slice(j, j + TILE), False) <= allowed[block]
+            near = apart(block, slice(i, i + TILE), slice(j, j + TILE), False) <= allowed[block] + SLACK
             if same and i == j:
                 near = np.triu(near, 1)
             left, right = np.nonzero(near)
@@ -68,11 +70,12 @@ def count_links(
             else:
                 keep = np.einsum("ij,ij->i", a[i + left], b[j + right]) >= least
             left, right = i + left[keep], j + right[keep]
-            for earlier in range(block):
+            # One formula decides for every block, so each link counts in exactly one.
+            for other in range(block + 1):
                 for start in range(0, len(left), 1 << 18) if len(left) else ():
                     part = slice(start, start + (1 << 18))
-                    found = apart(earlier, left[part], right[part], True) <= allowed[earlier]
-                    left[part][found] = -1
+                    found = apart(other, left[part], right[part], True) <= allowed[other]
+                    left[part][found == (other < block)] = -1
                 right, left = right[left >= 0], left[left >= 0]
             np.add.at(links, left, copies_b[right])
             np.add.at(links, len(a) + right, copies_a[left])

@@ -133,6 +133,21 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert got == want | {i: (0, i) for i in range(1000, 1004)}
 
 
+def test_links_at_a_blocks_limit_count_once():
+    r = np.random.default_rng(16)
+    n, size = 1500, 64
+    apart = r.normal(size=(n, 4, 16))
+    apart *= np.sqrt([0.05001, 0.045, 0.04, 0.04])[:, None] / np.linalg.norm(apart, axis=2)[:, :, None]
+    apart = apart.reshape(n, size)
+    middle = r.normal(size=(n, size))
+    middle -= apart * ((middle * apart).sum(1) / (apart**2).sum(1))[:, None]
+    middle *= (np.sqrt(1 - (apart**2).sum(1) / 4) / np.linalg.norm(middle, axis=1))[:, None]
+    a, b = ((middle + side * apart / 2) @ vector_dedup.rotation(size).T for side in (-1, 1))
+    one = np.ones(n, np.int64)
+    found = sum(vector_dedup.count_links(a, b, one, one, block, 4, 0.9, False)[0] for block in range(4))
+    assert (found == 1).all()
+
+
 def test_neighbours_are_nearly_all_found(spark):
     rows, points = vectors(spark)
     found = nearest(rows, rows.filter("vec_id % 20 = 0"), 5).collect()
