@@ -15,11 +15,12 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,6 +36,11 @@ RANGE = 1 << 16
 #: Text that one task tokenizes, of those that are cut, and fragments composed at once.
 TASK_BYTES = 8 << 20
 FAN_IN = 32
+#: Text that is tokenized, and tokens that are summed up, at once.
+SLICE_BYTES = 1 << 20
+SLICE_TOKENS = 1 << 19
+#: The most usual id pairs, whose counts are sent to all tasks; all others are joined by a shuffle.
+USUAL_PAIRS = 1 << 19
 #: Both tokenizers begin anew at a single space between two other characters.
 BREAK = re.compile(r"\S (?=\S)")
 
@@ -61,8 +67,10 @@ class Fragment:
     b_ends: np.ndarray
 
     def __add__(self, after: Fragment) -> Fragment:
+        if not (self.whole and after.whole):
+            return NOTHING
         return Fragment(
-            self.whole and after.whole,
+            True,
             np.concatenate([self.a, after.a]),
             np.concatenate([self.b, after.b]),
             np.concatenate([self.a_ends, after.a_ends + len(self.a)]),
@@ -70,6 +78,9 @@ class Fragment:
         )
 
 
+NOTHING = Fragment(False, *[np.empty(0, np.int32)] * 4)
+
+
 def lists(parts: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
     return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *parts]).astype(np.int32))
@@ -129,8 +140,7 @@ class TokenPair:
             raw = text.encode()
             spelt = b"".join(map(self.a_bytes.__getitem__, x)), b"".join(map(self.b_bytes.__getitem__, y))
             if spelt != (raw, raw):
-                none = np.empty(0, np.int32)
-                out.append(Fragment(False, none, none, none, none))
+                out.append(NOTHING)
                 continue
             x, y = np.array(x, np.int32), np.array(y, np.int32)
             x_ends, y_ends = np.cumsum(self.a_sizes[x]), np.cumsum(self.b_sizes[y])
@@ -177,33 +187,44 @@ def byte_ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
         yield text[begin:end], before, before + len(text[start:stop].encode())
 
 
-def aligned(docs: DataFrame, a_file: str, b_file: str, size: int = RANGE) -> DataFrame:
+Batches = Iterator[pa.RecordBatch]
+
+
+def aligned(
+    docs: DataFrame,
+    a_file: str,
+    b_file: str,
+    size: int = RANGE,
+    finish: Callable[[Batches], Batches] = iter,
+    schema: str = f"doc_id long, {FRAGMENT}",
+) -> DataFrame:
     """Each row's doc_id, its ids by A (of a space and the text) and B, and where its groups end.
 
     Group i has the A ids from ``a_ends[i - 1]`` up to ``a_ends[i]``, likewise B's.
     Special strings are plain text.  A text that is null, empty or not spelt
     exactly by the tokens has none.  Null and repeated ids are kept, each row by
-    itself.  The tokenizer files must be readable on every executor.
+    itself.  The tokenizer files must be readable on every executor.  ``finish``
+    turns batches of these rows into rows of ``schema`` in the tasks that made them.
     """
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole(batches: Batches) -> Batches:
         pair = token_pair(a_file, b_file)
         for batch in batches:
             row = 0
-            for part in slices(strings(batch.column("text"))):
+            for part in slices(strings(batch.column("text")), SLICE_BYTES):
                 found = pair.fragments([f" {t}" if t else "" for t in part.to_pylist()])
                 names = batch.column("doc_id").slice(row, len(part))
                 row += len(part)
                 yield pa.RecordBatch.from_pydict({"doc_id": names} | columns(found))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             for row, name, text in zip(*(batch.column(c) for c in ("row", "doc_id", "text"))):
                 for i, (part, first, last) in enumerate(byte_ranges(f" {text.as_py()}", size)):
                     found = {"row": row, "doc_id": name, "part": i, "text": part, "first": first, "last": last}
                     yield pa.RecordBatch.from_pylist([found], schema=parts_schema)
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Batches) -> Batches:
         pair = token_pair(a_file, b_file)
         for batch in batches:
             for i in range(len(batch)):
@@ -222,27 +243,25 @@ def aligned(docs: DataFrame, a_file: str, b_file: str, size: int = RANGE) -> Dat
         kept = {"row": first["row"], "doc_id": first["doc_id"], "part": pa.array([first["part"][0].as_py() // FAN_IN])}
         return pa.table(kept | columns([functools.reduce(Fragment.__add__, found)]))
 
-    parts_schema = pa.schema(
-        {"row": pa.int64(), "doc_id": pa.int64(), "part": pa.int64(), "text": pa.string(), "first": pa.int64(), "last": pa.int64()}
-    )
+    names = {"row": pa.int64(), "doc_id": pa.int64(), "part": pa.int64()}
+    parts_schema = pa.schema(names | {"text": pa.string(), "first": pa.int64(), "last": pa.int64()})
+    keys = "row long, doc_id long, part long"
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     short = docs.filter(F.coalesce(F.octet_length("text") <= size, F.lit(True)))
     long = docs.filter(F.octet_length("text") > size)
     total, longest = long.agg(F.sum(F.octet_length("text").cast("long")), F.max(F.octet_length("text"))).first()
-    out = short.mapInArrow(whole, f"doc_id long, {FRAGMENT}")
+    out = short.mapInArrow(lambda batches: finish(whole(batches)), schema)
     if longest:
         parts = long.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-            cut, "row long, doc_id long, part long, text string, first long, last long"
+            cut, f"{keys}, text string, first long, last long"
         )
-        keys = "row long, doc_id long, part long"
         found = parts.repartition(-(-total // TASK_BYTES), "row", "part").mapInArrow(tokenize, f"{keys}, {FRAGMENT}")
         many = -(-longest // size) + 1
         while many > 1:
             found = found.groupBy("row", F.floor(F.col("part") / FAN_IN)).applyInArrow(compose, f"{keys}, {FRAGMENT}")
             many = -(-many // FAN_IN)
-        out = out.union(found.drop("row", "part"))
-    none = F.array().cast("array<int>")
-    return out.select("doc_id", *[F.when(F.col("whole"), F.col(c)).otherwise(none).alias(c) for c in ("a", "b", "a_ends", "b_ends")])
+        out = out.union(found.drop("row", "part").mapInArrow(finish, schema))
+    return out
 
 
 def numbered(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -273,7 +292,19 @@ def linked(docs: np.ndarray, a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...
 SUMMARY = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<struct<a: int, b: int, n: long>>"
 
 
-def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def light(batches: Batches) -> Batches:
+    """The rows of ``batches`` in slices of about SLICE_TOKENS; a longer row stands alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.list_value_length(batch.column("a")).to_numpy())
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_TOKENS, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def summarize(batches: Batches) -> Batches:
     """Counts and checksum of each document's groups, and its different linked id pairs.
 
     The checksum is of ``a1,a2|b1;a3|b2,b3``: the ids of A and B in order, by group.
@@ -281,7 +312,7 @@ def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [str(i) for i in range(1 << 16)]
     closed = [[(n + mark).encode() for n in names] for mark in (",", "|", ";")]
     written = [n for marks in closed for n in marks]
-    for batch in batches:
+    for batch in light(batches):
         a, b, a_ends, b_ends = (batch.column(c) for c in ("a", "b", "a_ends", "b_ends"))
         sizes = [np.diff(c.offsets.to_numpy()).astype(np.int64) for c in (a, b, a_ends)]
         doc = np.repeat(np.arange(len(batch)), sizes[2])
@@ -320,19 +351,39 @@ def document_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     files = [os.path.join(folder, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     out = run_dir(spark, "token_alignment")
-    found = aligned(spark.read.parquet(f"{tables_dir}/documents.parquet"), *files).mapInArrow(summarize, SUMMARY)
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    found = aligned(docs, *files, finish=summarize, schema=SUMMARY)
     found = materialize(spark, found.withColumn("row", F.monotonically_increasing_id()), f"{out}/documents")
-    links = found.select("row", F.explode("links").alias("link")).select("row", "link.*")
-    counts = links.groupBy("a", "b").agg(F.count("*").alias("docs"))
-    counts = materialize(spark, counts, f"{out}/counts")
-    most = counts.groupBy("a").agg(F.max("docs").alias("most"))
-    counts = materialize(spark, counts.join(most, "a"), f"{out}/best")
-    scores = links.join(counts, ["a", "b"]).groupBy("row").agg(
-        F.sum("n").alias("n_links"),
-        F.sum(F.when(F.col("docs") == F.col("most"), F.col("n")).otherwise(0)).alias("n_best"),
-        F.sum(F.col("n") * F.col("docs")).alias("count_sum"),
-    )
+    scores = link_scores(found, out)
     zero = {"n_links": 0, "n_best": 0, "count_sum": 0}
     return found.join(scores, "row", "left").na.fill(zero).select(
         "doc_id", "n_a", "n_b", "n_groups", *zero, "groups_sha256"
     )
+
+
+def link_scores(found: DataFrame, folder: str) -> DataFrame:
+    """By ``row`` of a written table with ``links``: their number, those of the best pairs, and the counts' sum."""
+    spark = found.sparkSession
+    links = found.select("row", F.explode("links").alias("link")).select("row", "link.*")
+    counts = materialize(spark, links.groupBy("a", "b").agg(F.count("*").alias("docs")), f"{folder}/counts")
+    most = counts.groupBy("a").agg(F.max("docs").alias("most"))
+    best = (F.col("docs") == F.col("most")).alias("best")
+    counts = materialize(spark, counts.join(most, "a").select("a", "b", "docs", best), f"{folder}/best")
+    n_pairs, n_links = counts.agg(F.count("*"), F.sum("docs")).first()
+    # No more than USUAL_PAIRS pairs can have so large a share of all links.
+    usual = F.col("docs") >= (n_links / USUAL_PAIRS if n_pairs > USUAL_PAIRS else 0)
+    head = F.broadcast(counts.filter(usual))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("row").agg(
+            F.sum("n").alias("n_links"),
+            F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
+            F.sum(F.col("n") * F.col("docs")).alias("count_sum"),
+        )
+
+    scores = summed(links.join(head, ["a", "b"]))
+    if n_pairs > USUAL_PAIRS:
+        rare = links.join(head, ["a", "b"], "left_anti").join(counts.filter(~usual), ["a", "b"])
+        sums = [F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")]
+        scores = scores.union(summed(rare)).groupBy("row").agg(*sums)
+    return scores

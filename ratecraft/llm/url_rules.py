@@ -144,6 +144,8 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
         .groupBy("met")
         .agg(F.max_by("verdict", F.struct("confidence", "support", "verdict")).alias("verdict"))
     )
+    # Written first, so that its true size tells whether every task can have it whole.
+    verdicts = materialize(urls.sparkSession, verdicts, run_dir(urls.sparkSession, "url_verdicts"))
     found = rows.join(verdicts, "met", "left").select("row", F.coalesce("verdict", F.lit(default)).alias("mined"))
     kept = [F.col("row").getField(c).alias(c) for c in urls.columns if c != "mined"]
     return found.select(*kept, "mined")
