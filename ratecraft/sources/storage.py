@@ -19,6 +19,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def write_bytes(spark: SparkSession, data: bytes, path: str) -> None:
+    """Write a small file at ``path``, on whatever storage it names, replacing what was there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = place.getFileSystem(spark._jsc.hadoopConfiguration()).create(place, True)
+    try:
+        out.write(data)
+    finally:
+        out.close()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir``.
 
