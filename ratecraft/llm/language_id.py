@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm.sampling import about
-from ratecraft.llm.tokens import slices, strings
+from ratecraft.llm.tokens import give_back, slices, strings
 
 DIMENSIONS = 1024
 TRAINING_ROWS = 20_000
@@ -50,20 +50,33 @@ def bound(grams: np.ndarray) -> np.ndarray:
 
 
 class Bundler:
-    """Sums of triple vectors; keeps the vectors of triples already met."""
+    """Sums of triple vectors; keeps the vectors of usual triples and makes those of others anew."""
 
-    def __init__(self, remembered: int = 30_000):
-        self.remembered, self.known, self.size = remembered, np.empty(0, np.int64), 0
+    def __init__(self, remembered: int = 16_000, at_once: int = 4096):
+        self.remembered, self.at_once, self.known = remembered, at_once, np.empty(0, np.int64)
         self.vectors = np.empty((0, DIMENSIONS), np.float32)
 
-    def learn(self, grams: np.ndarray) -> None:
-        if len(self.known) > self.remembered:
-            self.known = self.known[:0]
-        self.known = np.union1d(self.known, grams)
-        self.vectors = bound(self.known).astype(np.float32)
+    def learn(self, texts: list[np.ndarray]) -> None:
+        """Remember the triples of ``texts``, or those in most of them if there are too many."""
+        grams, n = np.unique(np.concatenate(texts), return_counts=True)
+        known = np.union1d(self.known, grams)
+        if len(known) > self.remembered:
+            known = np.sort(grams[np.argsort(-n, kind="stable")[: self.remembered]])
+        if len(known) != len(self.known) or (known != self.known).any():
+            self.known, self.vectors = known, bound(known).astype(np.float32)
 
     def __call__(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return counts.astype(np.float32) @ self.vectors[np.searchsorted(self.known, grams)]
+        counts = counts.astype(np.float32)
+        at = np.minimum(np.searchsorted(self.known, grams), max(0, len(self.known) - 1))
+        met = self.known[at] == grams if len(self.known) else np.zeros(len(grams), bool)
+        if met.all():
+            return counts @ self.vectors[at]
+        total = counts[met] @ self.vectors[at[met]]
+        grams, counts = grams[~met], counts[~met]
+        for start in range(0, len(grams), self.at_once):
+            part = slice(start, start + self.at_once)
+            total += counts[part] @ bound(grams[part]).astype(np.float32)
+        return total
 
 
 def profiles(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
@@ -112,7 +125,7 @@ def language(text: Column, learned: dict[str, np.ndarray]) -> Column:
         langs, scores, letters, bundle = [], [], [], Bundler()
         for part in slices(strings(column)):
             found = [trigrams(t) for t in part.to_pylist()]
-            bundle.learn(np.unique(np.concatenate([g for g, _ in found])))
+            bundle.learn([g for g, _ in found])
             for grams, counts in found:
                 letters.append(len(grams) > 0)
                 if not len(grams) or not names:
@@ -124,6 +137,7 @@ def language(text: Column, learned: dict[str, np.ndarray]) -> Column:
                 best = int(cosines.argmax())
                 langs.append(names[best])
                 scores.append(min(1.0, max(0.0, float(cosines[best]))))
+        give_back()
         return pa.StructArray.from_arrays(
             [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.bool_())],
             ["lang", "score", "letters"],
@@ -149,7 +163,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose text is in no language: null, or without a letter.
 
-    Texts with letters also stay if no language could be learned from ``docs``.
+    Texts with letters also stay if no language could be learned from ``docs``,
+    as when it has no column ``lang``.
     """
-    found = language(F.col("text"), profiles(docs.filter(~held_out())))
-    return docs.withColumn("found", found).filter("found.letters").select(*docs.columns)
+    learned = profiles(docs.filter(~held_out())) if "lang" in docs.columns else {}
+    return docs.filter(language(F.col("text"), learned)["letters"])

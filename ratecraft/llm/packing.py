@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.tokens import share_file, slices, strings, word_tokenizer
+from ratecraft.llm.tokens import give_back, share_file, slices, strings, word_tokenizer
 from ratecraft.sources.storage import materialize, run_dir
 
 WINDOW = 4096
 END_ID = 2
 #: Remainders that one task packs; each group leaves a few windows part-filled.
 GROUP = 100_000
+#: Text that is tokenized at once.
+SLICE_BYTES = 2 << 20
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
@@ -94,7 +96,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) ->
         encoder = word_tokenizer(shared.value)
         for batch in batches:
             names, row = batch.column("doc_id"), 0
-            for part in slices(strings(batch.column("text"))):
+            for part in slices(strings(batch.column("text")), SLICE_BYTES):
                 ids, bounds = encoder.encode(part)
                 out = []
                 for name, a, b in zip(names.slice(row, len(part)).to_pylist(), bounds, bounds[1:]):
@@ -109,6 +111,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) ->
                 ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
                 columns.append(pa.ListArray.from_arrays(ends, np.concatenate(pieces).view(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PIECES.split(", ")])
+                del ids, own, out, pieces, columns
+        give_back()
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 

@@ -297,7 +297,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     and text, so null and repeated ids do no harm.
     """
     use = lambda kept, n_removed, n_runs: {"kept": kept.decode("utf-8", "replace")}
-    named = docs.withColumns({"_doc_id": F.col("doc_id"), "doc_id": F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")})
+    name = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text").alias("doc_id")
+    named = docs.select(F.struct("*").alias("whole"), name, "text")
     cut = without_ranges(named, repeated_ranges(named), "kept string", use)
-    text = F.when(F.col("text").isNotNull(), F.col("cut.kept"))
-    return cut.withColumns({"doc_id": F.col("_doc_id"), "text": text}).select(*docs.columns)
+    text = F.when(F.col("text").isNotNull(), F.col("cut.kept")).alias("text")
+    return cut.select(*[text if c == "text" else F.col("whole").getField(c).alias(c) for c in docs.columns])

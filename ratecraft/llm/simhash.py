@@ -188,5 +188,6 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     prints = marked.groupBy("node").agg(F.min("first").alias("first")).withColumn("fingerprint", F.col("node"))
     prints = materialize(spark, prints, f"{folder}/fingerprints")
     groups = prints.join(near_groups(prints.select("node", "fingerprint")), "node", "left")
-    kept = groups.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
-    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    kept = groups.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first")).select("first.row")
+    whole = docs.select(F.struct("*").alias("whole"), row.alias("row"))
+    return whole.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("whole.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 from collections.abc import Iterator
 
@@ -51,6 +52,14 @@ def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, bounds[:-1], np.diff(bounds)
 
 
+def give_back() -> None:
+    """Return memory that is no longer used to the machine, as a worker may idle for minutes after its task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 class WordTokenizer:
     """Token ids of whole texts for tokenizers that ignore case and white space.
 

@@ -15,6 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,7 @@ def near_duplicate_vectors(rows: DataFrame, least: float = LEAST_COSINE, blocks:
     spark, folder = rows.sparkSession, run_dir(rows.sparkSession, "vector_dedup")
     distinct = materialize(spark, distinct_vectors(rows), f"{folder}/distinct")
     slabs = max(1, math.ceil(distinct.count() / SLAB_ROWS))
-    sizes = [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()]
+    sizes = [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()] or [1]
     first = {s: rotation(s)[:, [c[0] for c in np.array_split(np.arange(s), blocks) if len(c)]] for s in sizes}
 
     @F.arrow_udf("array<double>")
@@ -106,19 +107,25 @@ def near_duplicate_vectors(rows: DataFrame, least: float = LEAST_COSINE, blocks:
     for block in range(blocks):
         at = F.get("at", F.lit(block))
         ends = placed.agg(F.percentile_approx(at, [i / slabs for i in range(1, slabs)], 10_000)).first()[0] if slabs > 1 else []
-        ends = [-2.0, *(ends or []), 2.0]
+        ends = np.unique([-2.0, *(ends or []), 2.0])
         # Blocks differ by at most one coordinate; the widest has the largest share.
         reach = math.sqrt((2 - 2 * least) * max(math.ceil(s / blocks) / s for s in sizes)) + 1e-3
-        pairs = [(i, j) for i in range(slabs) for j in range(i, slabs) if i == j or ends[j] - ends[i + 1] <= reach]
-        slab = sum((at >= e).cast("int") for e in ends[1:-1]) if slabs > 1 else F.lit(0)
-        partners = F.array(*(
-            F.array(*(F.struct(F.lit(i).alias("low"), F.lit(j).alias("high")) for i, j in pairs if s in (i, j)))
-            for s in range(slabs)
-        ))
-        own = placed.filter(at.isNotNull()).withColumn("slab", slab).withColumn("pair", F.explode(partners[F.col("slab")]))
+        # The slabs within reach of a slab lie side by side: one row each tells the first and the last.
+        begins, stops = ends[:-1], ends[1:]
+        first_near = np.minimum(np.searchsorted(stops, begins - reach), np.arange(len(begins)))
+        last_near = np.maximum(np.searchsorted(begins, stops + reach, "right") - 1, np.arange(len(begins)))
+        near = spark.createDataFrame(pa.table({"slab": np.arange(len(begins)), "first": first_near, "last": last_near}))
+        own = placed.withColumn("at", at).filter("at is not null")
+        if len(begins) > 1:
+            splits = [-math.inf, *ends[1:-1].tolist(), math.inf]
+            own = Bucketizer(splits=splits, inputCol="at", outputCol="slab").transform(own)
+            own = own.withColumn("slab", F.col("slab").cast("long"))
+        else:
+            own = own.withColumn("slab", F.lit(0).cast("long"))
+        own = own.join(near, "slab").withColumn("other", F.explode(F.sequence("first", "last")))
         own = own.select(
-            F.lit(block).alias("block"), "pair.low", "pair.high", F.size("embedding").alias("size"),
-            (F.col("slab") != F.col("pair.low")).alias("is_high"), "node", "copies", "embedding",
+            F.lit(block).alias("block"), F.least("slab", "other").alias("low"), F.greatest("slab", "other").alias("high"),
+            F.size("embedding").alias("size"), (F.col("slab") > F.col("other")).alias("is_high"), "node", "copies", "embedding",
         )
         met = own if met is None else met.union(own)
 

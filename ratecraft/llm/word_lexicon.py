@@ -10,22 +10,24 @@ results never depend on what the lexicon holds.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import re
-import tempfile
-import uuid
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratecraft.llm.merges import WordMerges, byte_letters
-from ratecraft.llm.tokens import share_file, slices, strings
+from ratecraft.llm.tokens import give_back, share_file, slices, strings
+from ratecraft.sources.storage import run_dir, write_bytes
 
 #: White space as the tokenizer's splitting rule has it; Python's own class is wider.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -34,7 +36,11 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
 
 LEXICON_WORDS = 50_000
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Text that is encoded at once.
+SLICE_BYTES = 2 << 20
+#: Size of a file that holds an array without elements.
+EMPTY_FILE = 128
 #: Longer runs of letters are left to the library.
 LONGEST = 32
 
@@ -145,24 +151,37 @@ def compile_lexicon(spec: str, words: list[str]) -> dict[str, np.ndarray]:
     }
 
 
-def mapped(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """``arrays`` as read-only file mappings; the files vanish once mapped."""
-    with tempfile.TemporaryDirectory() as folder:
-        for name, values in arrays.items():
-            np.save(f"{folder}/{name}.npy", values)
-        return {n: np.load(f"{folder}/{n}.npy", mmap_mode="r" if len(a) else None) for n, a in arrays.items()}
+def share_arrays(spark: SparkSession, arrays: dict[str, np.ndarray]) -> dict[str, str]:
+    """Write ``arrays`` to the shared folder and have Spark copy them to every executor, once each.
+
+    Returns their file names there.
+    """
+    folder, names = run_dir(spark, "lexicon"), {}
+    for name, values in arrays.items():
+        raw = io.BytesIO()
+        np.save(raw, values)
+        names[name] = f"{os.path.basename(folder)}-{name}.npy"
+        write_bytes(spark, raw.getvalue(), f"{folder}/{names[name]}")
+        spark.sparkContext.addFile(f"{folder}/{names[name]}")
+    return names
+
+
+def mapped(names: dict[str, str]) -> dict[str, np.ndarray]:
+    """Shared arrays as read-only file mappings, whose pages all workers of an executor share."""
+    paths = {name: SparkFiles.get(file) for name, file in names.items()}
+    # An empty array can't be mapped.
+    return {n: np.load(p, mmap_mode="r" if os.path.getsize(p) > EMPTY_FILE else None) for n, p in paths.items()}
 
 
 class ByteCodec:
     """Encodes and decodes as the byte-level BPE tokenizer of ``spec`` does."""
 
-    def __init__(self, spec: str, arrays: dict[str, np.ndarray]):
+    def __init__(self, spec: str, lexicon: dict[str, np.ndarray]):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        maps = mapped(arrays)
-        self.ids, self.ends = maps.pop("ids"), maps.pop("ends")
-        self.lexicon = Lexicon(**maps)
+        self.ids, self.ends = lexicon["ids"], lexicon["ends"]
+        self.lexicon = Lexicon(**{n: a for n, a in lexicon.items() if n not in ("ids", "ends")})
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.merges = WordMerges(spec)
@@ -204,45 +223,65 @@ class ByteCodec:
 
 
 _codecs: dict[str, ByteCodec] = {}
+CODED = "doc_id long, ids array<int>, decoded string"
+Batches = Iterator[pa.RecordBatch]
 
 
-def coded(text: Column, tokenizer_file: str, docs: DataFrame) -> Column:
-    """A struct of the ``ids`` of each whole text of ``docs`` and the text ``decoded`` from them.
+def coded(docs: DataFrame, tokenizer_file: str, finish: Callable[[Batches], Batches] = iter, schema: str = CODED) -> DataFrame:
+    """Each row's doc_id, the ids of its whole text, and the text decoded from them.
 
-    Null counts as the empty text, which has no ids.
+    Null counts as the empty text, which has no ids.  Null and repeated doc_ids
+    are kept.  ``finish`` turns batches of these rows into rows of ``schema`` in
+    the tasks that made them.
     """
-    shared = share_file(docs.sparkSession, tokenizer_file)
-    arrays = docs.sparkSession.sparkContext.broadcast(compile_lexicon(shared.value, frequent_words(docs)))
-    key = uuid.uuid4().hex
+    spark = docs.sparkSession
+    shared = share_file(spark, tokenizer_file)
+    names = share_arrays(spark, compile_lexicon(shared.value, frequent_words(docs)))
+    key = names["arcs"]
 
-    @F.arrow_udf("ids array<int>, decoded string")
-    def both_ways(column: pa.Array) -> pa.Array:
+    def both_ways(batches: Batches) -> Batches:
         if key not in _codecs:
             _codecs.clear()
-            _codecs[key] = ByteCodec(shared.value, arrays.value)
-        codec, coded, decoded = _codecs[key], [], []
-        for part in slices(strings(column)):
-            for ids in codec.encode(part.to_pylist()):
-                coded.append(array("i", ids))
-                decoded.append(codec.decode(ids))
-        ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
-        values = np.frombuffer(b"".join(coded), np.int32)
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(ends, values), pa.array(decoded, pa.string())], ["ids", "decoded"]
+            _codecs[key] = ByteCodec(shared.value, mapped(names))
+        codec = _codecs[key]
+        for batch in batches:
+            row = 0
+            for part in slices(strings(batch.column("text")), SLICE_BYTES):
+                ids = [array("i", x) for x in codec.encode(part.to_pylist())]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
+                decoded = pa.array(map(codec.decode, ids), pa.string())
+                doc = batch.column("doc_id").slice(row, len(part))
+                row += len(part)
+                yield pa.RecordBatch.from_arrays([doc, lists, decoded], ["doc_id", "ids", "decoded"])
+        give_back()
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(lambda batches: finish(both_ways(batches)), schema)
+
+
+DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+
+def digests(batches: Batches) -> Batches:
+    """Number of ids, and checksums of the ids joined by commas and of the decoded text."""
+    names = [f"{i}," for i in range(1 << 16)]
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for batch in batches:
+        doc, ids, decoded = batch.columns
+        n, flat = np.diff(ids.offsets.to_numpy()).astype(np.int64), ids.flatten().to_numpy()
+        ends = np.cumsum(n)
+        sums = [sha("".join(map(names.__getitem__, flat[a:b].tolist()))[:-1]) for a, b in zip(ends - n, ends)]
+        texts = [sha(t.as_py()) for t in decoded]
+        yield pa.RecordBatch.from_arrays(
+            [doc, pa.array(n), pa.array(sums, pa.string()), pa.array(texts, pa.string())],
+            [c.split()[0] for c in DIGESTS.split(", ")],
         )
 
-    return both_ways(text)
-
 
 def encoded_documents(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Token count and checksums of the ids and the decoded text of every document."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return docs.select("doc_id", coded(F.col("text"), path, docs).alias("d")).select(
-        "doc_id",
-        F.size("d.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("d.ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("d.decoded", 256).alias("decoded_sha256"),
-    )
+    return coded(spark.read.parquet(f"{tables_dir}/documents.parquet"), path, digests, DIGESTS)

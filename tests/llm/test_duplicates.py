@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from ratecraft.llm import components, repeats, simhash, suffix_array, vector_dedup
+from ratecraft.llm import components, language_id, personal_data, repeats, simhash, suffix_array, vector_dedup
 from ratecraft.llm.neighbours import nearest
 
 
@@ -160,3 +160,30 @@ def test_neighbours_are_nearly_all_found(spark):
         assert all(abs(s - far[v]) < 1e-12 for _, v, s in own)
         hits += len({v for _, v, _ in own} & set(np.lexsort((np.arange(len(far)), far))[:5].tolist()))
     assert hits >= 0.9 * 5 * len(range(0, len(points), 20))
+
+
+def test_stages_return_all_columns_as_they_were(spark):
+    passage = "".join(random.Random(5).choices("abcdefgh ", k=500))
+    names = ["found", "cut", "starts", "stops", "_row", "_doc_id", "whole", "row", "met", "kept", "first", "node"]
+    # Made-up rows: a shared passage, a repeated row, a null id and a null text.
+    rows = [(1, "one " + passage), (2, "two 2 and more " + passage + " end"), (3, "three"), (3, "three"), (None, "four"), (5, None)]
+    rows = [(i, text, *[f"{n} {i}" for n in names]) for i, text in rows]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
+    for stage, left in (
+        (language_id.keep_known_languages, [1, 2, 3, 3, None]),
+        (simhash.keep_one_of_each, [1, 2, 3, None, 5]),
+        (repeats.remove_repeats, [1, 2, 3, 3, None, 5]),
+        (personal_data.mask_personal_data, [1, 2, 3, 3, None, 5]),
+    ):
+        got = stage(docs).collect()
+        assert sorted([r.doc_id for r in got], key=str) == sorted(left, key=str)
+        assert all(list(r)[2:] == [f"{n} {r.doc_id}" for n in names] and list(r.asDict())[2:] == names for r in got)
+        assert stage(docs.filter("false")).count() == 0
+
+
+def test_vectors_that_link_with_nothing(spark):
+    rows = [(1, None), (2, [0.0, 0.0]), (3, [float("nan"), 1.0]), (4, [None, 1.0]), (5, [])]
+    rows = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = vector_dedup.near_duplicate_vectors(rows).collect()
+    assert sorted(tuple(r) for r in got) == [(i, 0, i, True) for i in range(1, 6)]
+    assert vector_dedup.near_duplicate_vectors(rows.filter("false")).count() == 0

@@ -90,7 +90,7 @@ def test_codec_returns_ids_and_texts(spark, tmp_path):
     library = Tokenizer.from_file(BYTES)
     texts = [None, "", *odd_texts(50, 40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = docs.select("doc_id", word_lexicon.coded(F.col("text"), BYTES, docs).alias("d")).select("doc_id", "d.*").collect()
+    rows = word_lexicon.coded(docs, BYTES).collect()
     want = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
     assert {r.doc_id: r.ids for r in rows} == want
     decoded = {i: library.decode(ids, skip_special_tokens=False) for i, ids in want.items()}
