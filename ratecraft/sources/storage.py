@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob ``pattern``; none if its folder is missing."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    return [f.getPath().toString() for f in found or []]
+
+
 def write_bytes(spark: SparkSession, data: bytes, path: str) -> None:
     """Write a small file at ``path``, on whatever storage it names, replacing what was there."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -9,7 +9,9 @@ that is exactly-once across restarts:
 * running aggregates use update mode into a changelog: each micro-batch
   writes the new values of the keys it changed into its own
   ``batch=<id>`` partition (a retried batch overwrites it), and the current
-  table is the latest value per key across batches.
+  table is the latest value per key across batches.  Now and then the current
+  table is written as a snapshot, from which readers go on, so that reading
+  costs the present keys and a few batches, not the whole history.
 
 ``run_to_completion`` drains what is available and stops
 (``Trigger.AvailableNow``); a long-running deployment starts the same query
@@ -28,7 +30,7 @@ from ratecraft.functions.columns import map_value_sum_skip_nulls
 from ratecraft.operators import evaluation as EV
 from ratecraft.sources import loaders as L
 from ratecraft.sources.schemas import TABLE_SCHEMAS
-from ratecraft.sources.storage import exists
+from ratecraft.sources.storage import exists, matching
 
 PAIR = ["user_id", "business_id"]
 
@@ -77,12 +79,39 @@ def changelog_writer(output: str):
     return write
 
 
+#: Batches after which a changelog's current table is written as a snapshot.
+SNAPSHOT_EVERY = 20
+
+
+def latest_snapshot(spark: SparkSession, output: str) -> int | None:
+    """The last batch that the newest finished snapshot of a changelog holds."""
+    done = matching(spark, f"{output}_snapshots/upto=*/_SUCCESS")
+    return max((int(p.split("upto=")[-1].split("/")[0]) for p in done), default=None)
+
+
+def write_snapshot(spark: SparkSession, output: str, keys: list[str], schema: T.StructType, batch_id: int) -> None:
+    """Write the current table after ``batch_id``.
+
+    Readers take a snapshot only once its success marker is there, and the
+    batches stay, so a stop at any point loses nothing.  A repeated batch has
+    the same rows, so a finished snapshot is left as it is.
+    """
+    done = latest_snapshot(spark, output)
+    if done is None or done < batch_id:
+        table = changelog_table(spark, output, keys, schema)
+        table.write.mode("overwrite").parquet(f"{output}_snapshots/upto={batch_id}")
+
+
 def changelog_table(spark: SparkSession, output: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The current table of a changelog: for each key, its row from the latest batch."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     if not exists(spark, output):
         return spark.createDataFrame([], schema)
     log = spark.read.schema(full).parquet(output)
+    upto = latest_snapshot(spark, output)
+    if upto is not None:
+        before = spark.read.schema(schema).parquet(f"{output}_snapshots/upto={upto}")
+        log = log.where(F.col("batch") > upto).unionByName(before.withColumn("batch", F.lit(upto).cast("bigint")))
     values = [c for c in schema.names if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -137,11 +166,13 @@ def start_ingest_reviews(
 # ---------------------------------------------------------------- running aggregates
 
 
-def _start_changelog(agg: DataFrame, paths: StreamPaths, after_batch=None):
+def _start_changelog(agg: DataFrame, paths: StreamPaths, keys: list[str], schema: T.StructType, after_batch=None):
     write = changelog_writer(paths.output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_id)
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            write_snapshot(batch.sparkSession, paths.output, keys, schema, batch_id)
         if after_batch:
             after_batch()
 
@@ -180,7 +211,7 @@ def start_business_review_stats(
             F.max("date").alias("last_review_at"),
         )
     )
-    return _start_changelog(agg, paths)
+    return _start_changelog(agg, paths, ["business_id"], BUSINESS_REVIEW_STATS_SCHEMA)
 
 
 CHECKIN_TOTALS_SCHEMA = T.StructType(
@@ -201,7 +232,7 @@ def start_checkin_totals(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(map_value_sum_skip_nulls("time")).cast("bigint").alias("checkins"),
     )
-    return _start_changelog(agg, paths)
+    return _start_changelog(agg, paths, ["business_id"], CHECKIN_TOTALS_SCHEMA)
 
 
 TIP_LIKES_SCHEMA = T.StructType(
@@ -222,7 +253,7 @@ def start_tip_likes(
     agg = raw.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("n_tips"), F.sum("likes").cast("bigint").alias("tip_likes")
     )
-    return _start_changelog(agg, paths)
+    return _start_changelog(agg, paths, PAIR, TIP_LIKES_SCHEMA)
 
 
 LATEST_PREDICTION_SCHEMA = T.StructType(
@@ -256,7 +287,7 @@ def start_latest_predictions(
     agg = valid.groupBy(*PAIR).agg(
         F.max_by("prediction", "line_no").alias("prediction"), F.max("line_no").alias("line_no")
     )
-    return _start_changelog(agg, paths, report if truth is not None else None)
+    return _start_changelog(agg, paths, PAIR, LATEST_PREDICTION_SCHEMA, report if truth is not None else None)
 
 
 def report_path(output: str) -> str:

@@ -144,3 +144,41 @@ def test_stream_score_pairs_equals_batch_scoring(spark):
     got = _run_in_two_deliveries(spark, "val_ratings", start, lambda s, out: s.read.parquet(out))
     want = M._score(model, M._scoring_rows(spark, tdir, enriched=False, validated=False))
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_snapshots_replace_the_history(spark, scratch_dir):
+    out = f"{scratch_dir}/changelog"
+    schema = S.CHECKIN_TOTALS_SCHEMA
+    write = S.changelog_writer(out)
+    table = lambda: {tuple(r) for r in S.changelog_table(spark, out, ["business_id"], schema).collect()}
+    batches = [[("a", 1, 1), ("b", 1, 5)], [("a", 2, 3)], [("c", 1, 0)]]
+    for i, rows in enumerate(batches[:2]):
+        write(spark.createDataFrame(rows, schema), i)
+    S.write_snapshot(spark, out, ["business_id"], schema, 1)
+    assert S.latest_snapshot(spark, out) == 1
+    write(spark.createDataFrame(batches[2], schema), 2)
+    want = {("a", 2, 3), ("b", 1, 5), ("c", 1, 0)}
+    assert table() == want
+    # Old batches are no longer read: their contents don't matter any more.
+    write(spark.createDataFrame([("a", 9, 9)], schema), 0)
+    assert table() == want
+    # A snapshot that was stopped halfway has no success marker and is ignored.
+    spark.createDataFrame([("x", 1, 1)], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{out}_snapshots/upto=2"
+    )
+    assert S.latest_snapshot(spark, out) == 1 and table() == want
+    S.write_snapshot(spark, out, ["business_id"], schema, 2)
+    assert S.latest_snapshot(spark, out) == 2 and table() == want
+
+
+def test_streams_write_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", 1)
+    outputs = []
+
+    def read(s, out):
+        outputs.append(out)
+        return S.changelog_table(s, out, ["business_id"], S.CHECKIN_TOTALS_SCHEMA)
+
+    got = _run_in_two_deliveries(spark, "checkins", S.start_checkin_totals, read)
+    assert S.latest_snapshot(spark, outputs[0]) is not None
+    assert got.agg({"n_rows": "sum"}).first()[0] == L.read_table(spark, tables_dir("sf0.01"), "checkins").count()
