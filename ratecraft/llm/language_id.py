@@ -22,6 +22,8 @@ from ratecraft.llm.tokens import give_back, slices, strings
 DIMENSIONS = 1024
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
+#: Text whose triples are held at once.
+SLICE_BYTES = 2 << 20
 #: Code points share a letter vector modulo this prime; letters of one alphabet hardly ever do.
 LETTERS = 251
 VECTORS = np.random.default_rng(5).choice(np.array([-1, 1], np.int8), (LETTERS + 1, DIMENSIONS))
@@ -52,7 +54,7 @@ def bound(grams: np.ndarray) -> np.ndarray:
 class Bundler:
     """Sums of triple vectors; keeps the vectors of usual triples and makes those of others anew."""
 
-    def __init__(self, remembered: int = 16_000, at_once: int = 4096):
+    def __init__(self, remembered: int = 10_000, at_once: int = 4096):
         self.remembered, self.at_once, self.known = remembered, at_once, np.empty(0, np.int64)
         self.vectors = np.empty((0, DIMENSIONS), np.float32)
 
@@ -123,7 +125,7 @@ def language(text: Column, learned: dict[str, np.ndarray]) -> Column:
     @F.arrow_udf("lang string, score double, letters boolean")
     def closest(column: pa.Array) -> pa.Array:
         langs, scores, letters, bundle = [], [], [], Bundler()
-        for part in slices(strings(column)):
+        for part in slices(strings(column), SLICE_BYTES):
             found = [trigrams(t) for t in part.to_pylist()]
             bundle.learn([g for g, _ in found])
             for grams, counts in found:

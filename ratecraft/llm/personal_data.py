@@ -196,7 +196,7 @@ def fit(docs: DataFrame, rows: int = TRAINING_ROWS, rounds: int = 4) -> SpanFiel
     @F.arrow_udf("array<string>")
     def near(column: pa.Array) -> pa.Array:
         out = []
-        for text in column.to_pylist():
+        for text in (t.as_py() for t in column):
             spread = sorted(windows(text), key=lambda w: zlib.crc32(text[w[0][0] : w[-1][1]][:200].encode()))
             out.append([text[w[0][0] : w[-1][1]] for w in spread[:WINDOWS_PER_TEXT] if len(w) < 40])
         return pa.array(out, pa.list_(pa.string()))
@@ -245,7 +245,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     @F.arrow_udf(", ".join(f"{c} long" for c in counts) + ", base_sha256 string, spans string")
     def report(column: pa.Array) -> pa.Array:
         field, rows = SpanField(weights), []
-        for text in column.to_pylist():
+        for text in (t.as_py() for t in column):
             fixed, spans = all_spans(text or "", field)
             kinds = [k for k, _, _ in fixed]
             rows.append((*map(kinds.count, range(4)), hashlib.sha256(listed(fixed).encode()).hexdigest(), listed(spans)))
@@ -263,7 +263,7 @@ def masked(text: Column, field: SpanField) -> Column:
     @F.arrow_udf("string")
     def mask(column: pa.Array) -> pa.Array:
         own, out = SpanField(weights), []
-        for text in column.to_pylist():
+        for text in (t.as_py() for t in column):
             parts, last = [], 0
             for kind, start, end in sorted(all_spans(text or "", own)[1], key=lambda s: s[1:]):
                 if end > last:

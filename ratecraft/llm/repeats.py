@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm.suffix_array import common_prefixes, suffix_array
-from ratecraft.llm.tokens import raw, slices
+from ratecraft.llm.tokens import give_back, raw, slices
 from ratecraft.sources.storage import materialize, run_dir
 
 LENGTH = 400
@@ -38,7 +38,7 @@ GRAM = 160
 SLICE_BYTES = 1 << 20
 SHARD_BYTES = 1 << 20
 #: Stretches that one task sorts, and the most of one anchor that are sorted at all.
-TASK_ROWS = 20_000
+TASK_ROWS = 5_000
 
 BASE = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
@@ -124,6 +124,7 @@ def all_stretches(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
                         ],
                         [c.split()[0] for c in STRETCHES.split(", ")],
                     )
+        give_back()
 
     return docs.select("doc_id", "text").filter("doc_id is not null").mapInArrow(cut, STRETCHES)
 
@@ -220,8 +221,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     )
     text = F.substring(F.col("text").cast("binary"), F.col("begin").cast("int") + 1, F.col("strings").cast("int") + length - 1)
     tasks = max(1, math.ceil(mixed.count() / TASK_ROWS))
-    # At most one anchor for every TASK_ROWS stretches.
-    hot = [r.anchor for r in mixed.groupBy("anchor").count().filter(F.col("count") > TASK_ROWS).collect()] if tasks > 1 else []
+    hot = mixed.groupBy("anchor").count().filter(F.col("count") > TASK_ROWS).select("anchor")
+    hot = materialize(spark, hot, f"{folder}/hot")
 
     def fetched(chosen: DataFrame) -> DataFrame:
         return chosen.join(docs.select("doc_id", "text"), "doc_id").select("anchor", "content", "copies", text.alias("text"))
@@ -236,12 +237,14 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
                 out.append((np.full(len(a), i), a, b))
         row, a, b = (np.concatenate(x) for x in zip(*out)) if out else [np.empty(0, np.int64)] * 3
         part = table.select(["anchor", "content"]).take(pa.array(row))
+        del texts
+        give_back()
         return part.append_column("first", pa.array(a)).append_column("last", pa.array(b))
 
-    dealt = fetched(mixed.filter(~F.col("anchor").isin(hot))).withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
+    dealt = fetched(mixed.join(hot, "anchor", "left_anti")).withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
     partly = dealt.groupBy("task").applyInArrow(sort, "anchor long, content long, first long, last long")
-    if hot:
-        partly = partly.union(shared_strings(fetched(mixed.filter(F.col("anchor").isin(hot))), length))
+    if not hot.isEmpty():
+        partly = partly.union(shared_strings(fetched(mixed.join(hot, "anchor", "left_semi")), length))
     wholly = distinct.filter("copies > 1").select("anchor", "content", F.lit(0).cast("long"), F.col("one.strings"))
     return placed.join(wholly.union(partly).toDF("anchor", "content", "first", "last"), ["anchor", "content"]).select(
         "doc_id", (F.col("begin") + F.col("first")).alias("start"), (F.col("begin") + F.col("last") + length - 1).alias("stop")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.blocks import meeting_blocks
 from ratecraft.llm.components import components, join_labels
-from ratecraft.llm.tokens import slices, strings
+from ratecraft.llm.tokens import strings
 from ratecraft.sources.storage import materialize, run_dir
 
 SHINGLE_WORDS = 3
@@ -66,7 +66,7 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def hashed(column: pa.Array) -> pa.Array:
-        out = [simhash(t, words) for p in slices(strings(column)) for t in p.cast(pa.large_binary()).to_pylist()]
+        out = [simhash(t.as_py(), words) for t in strings(column).cast(pa.large_binary())]
         return pa.array(np.array(out, np.uint64).view(np.int64))
 
     return hashed(text)
