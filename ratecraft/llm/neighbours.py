@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by sharded neighbour graphs.
 
 Vectors are dealt to shards by hash, and each shard gets its own graph.  The
-indexes form a table; blocks of queries are searched on every shard, and the
-nearest of all shards are kept.
+indexes form a table; each block of queries meets each shard in a task of its
+own, and the nearest of all shards are kept.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from ratecraft.sources.storage import materialize, run_dir
 SHARD_ROWS = 8_000
 QUERY_BLOCK = 2_048
 QUERY_BEAM = 384
+#: Most tasks of a search; beyond it a task searches several shards, one after another.
+SEARCH_TASKS = 20_000
 
 INDEX = "shard long, start int, size int, nodes binary, vectors binary, graph binary"
 
@@ -53,7 +55,7 @@ def search(indexes: DataFrame, queries: DataFrame, k: int, beam: int = QUERY_BEA
     """
     size = F.size("embedding").alias("size")
     blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
-    packed = queries.groupBy(size, F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("part")).agg(
+    packed = queries.groupBy(size, F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("long").alias("part")).agg(
         F.collect_list(F.struct("query_id", "embedding")).alias("queries")
     )
 
@@ -82,7 +84,15 @@ def search(indexes: DataFrame, queries: DataFrame, k: int, beam: int = QUERY_BEA
                         "score": exact[found],
                     })
 
-    return indexes.join(packed, "size").mapInArrow(look, "query_id long, node long, score double")
+    # The low 16 bits of a shard's number are its vectors' length.
+    shards = (indexes.agg(F.max(F.shiftright("shard", 16))).first()[0] or 0) + 1
+    # More tasks than pairs, as hashing puts some pairs together; a given number isn't merged again.
+    tasks = min(4 * shards * blocks, SEARCH_TASKS)
+    width = F.col("size").cast("long")
+    asked = packed.withColumn("shard", F.explode(F.sequence(width, width + (shards - 1) * 65_536, F.lit(65_536).cast("long"))))
+    held = indexes.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    meet = ["shard", "part"]
+    return held.repartition(tasks, *meet).join(asked.drop("size").repartition(tasks, *meet), meet).mapInArrow(look, "query_id long, node long, score double")
 
 
 def nearest(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
