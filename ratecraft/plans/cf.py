@@ -14,8 +14,10 @@ from ratecraft.operators import approx as APPROX
 from ratecraft.operators import cf as CF
 from ratecraft.operators import codes as CODES
 from ratecraft.operators import evaluation as EV
+from ratecraft.operators import ratings as R
 from ratecraft.operators import similarity as SIM
-from ratecraft.plans.ingest import LOAD_VAL_RATINGS_SQL
+from ratecraft.operators import updates as UP
+from ratecraft.plans.ingest import LOAD_TRAIN_RATINGS_SQL, LOAD_VAL_RATINGS_SQL
 from ratecraft.plans.ratings import _PAIRS, _R, rating_matrix
 from ratecraft.sources import loaders as L
 from ratecraft.sources.storage import materialize, run_dir
@@ -33,6 +35,30 @@ def item_pearson_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity_table(spark, rating_matrix(spark, tables_dir))
 
 
+def update_item_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the validation ratings, taken as newly arrived, into the similarities; report every touched pair.
+
+    The co-rating sums are what is saved between updates: arrived ratings only
+    change the sums of pairs that their users rated.  The updated sums and the
+    similarity table made from them are written.  Reported are the touched
+    pairs with a similarity before or after.
+    """
+    folder = run_dir(spark, "similarity_update")
+    ratings = L.load(spark, tables_dir, "train_ratings")
+    saved = materialize(spark, SIM.co_rating_sums(R.rating_matrix(ratings)), f"{folder}/sums_before")
+    rated = materialize(spark, UP.with_arrived(ratings, L.load(spark, tables_dir, "truth")), f"{folder}/ratings")
+    touched = materialize(spark, UP.touched_sums(saved, UP.sum_changes(rated)), f"{folder}/touched")
+    after = touched.select(*UP.BUSINESSES, "after.*")
+    sums = saved.join(touched, UP.BUSINESSES, "left_anti").unionByName(after)
+    sums = materialize(spark, sums, f"{folder}/sums")
+    materialize(spark, SIM.pearson_from_sums(sums), f"{folder}/similarity")
+    old = SIM.pearson_from_sums(touched.select(*UP.BUSINESSES, "before.*"))
+    new = SIM.pearson_from_sums(after)
+    return old.withColumnsRenamed({"w": "old_w", "n": "old_n"}).join(
+        new.withColumnsRenamed({"w": "new_w", "n": "new_n"}), UP.BUSINESSES, "full"
+    )
+
+
 def item_similarity_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symmetric sparse similarity matrix (business_id, neighbour_id, w, n)."""
     return SIM.similarity_matrix(item_pearson_similarity(spark, tables_dir))
@@ -69,9 +95,14 @@ def approx_item_neighbours_recall(spark: SparkSession, tables_dir: str) -> DataF
     return APPROX.neighbour_list_recall(exact, approx)
 
 
+def ratings_and_similarities(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """R and the symmetric similarity matrix, both written once for the steps that follow."""
+    r = materialize(spark, rating_matrix(spark, tables_dir), run_dir(spark, "rating_matrix"))
+    return r, SIM.similarity_matrix(similarity_table(spark, r))
+
+
 def _predict(spark: SparkSession, tables_dir: str, positive_only: bool) -> DataFrame:
-    r = rating_matrix(spark, tables_dir)
-    matrix = SIM.similarity_matrix(similarity_table(spark, r))
+    r, matrix = ratings_and_similarities(spark, tables_dir)
     return CF.item_cf_predict(L.load(spark, tables_dir, "score_pairs"), r, matrix, 50, positive_only)
 
 
@@ -86,15 +117,17 @@ def item_cf_predict_signed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 10 CF-predicted unrated businesses per user, written and scanned back.
+    """Top 10 CF-predicted unrated businesses per user, written and scanned back."""
+    return recommendations(spark, *ratings_and_similarities(spark, tables_dir))
+
 
-    The similarity table is written once.  Users and businesses are then
-    encoded as longs (business codes keep id order, so ties still go to the
+def recommendations(spark: SparkSession, r: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The top 10 lists for ratings and similarities that are already written.
+
+    Users and businesses are encoded as longs (business codes keep id order, so ties still go to the
     smaller id), the candidate step runs on codes over a partition count
     sized by its exact output, and only the final rows are decoded.
     """
-    r = rating_matrix(spark, tables_dir)
-    matrix = SIM.similarity_matrix(similarity_table(spark, r))
     businesses = materialize(
         spark, CODES.ordered_codes(r, "business_id", "code"), run_dir(spark, "business_codes")
     )
@@ -203,8 +236,14 @@ def recommend_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-ITEM_PEARSON_SIMILARITY_SQL = f"""
-WITH r AS {_R},
+_R2 = f"""(SELECT user_id, business_id, avg(stars) AS stars
+  FROM (SELECT user_id, business_id, stars FROM ({LOAD_TRAIN_RATINGS_SQL}) t
+        UNION ALL SELECT user_id, business_id, stars FROM ({LOAD_VAL_RATINGS_SQL}) v) u GROUP BY ALL)"""
+
+
+def _pearson_sql(ratings: str) -> str:
+    return f"""
+WITH r AS {ratings},
 s AS (
   SELECT a.business_id AS business_i, b.business_id AS business_j, count(*) AS n,
          sum(a.stars) AS sx, sum(b.stars) AS sy, sum(a.stars * b.stars) AS sxy,
@@ -218,6 +257,20 @@ SELECT business_i, business_j,
 FROM s WHERE n >= 2 AND n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
 """
 
+
+ITEM_PEARSON_SIMILARITY_SQL = _pearson_sql(_R)
+
+UPDATE_ITEM_SIMILARITY_SQL = f"""
+WITH arrived AS ({LOAD_VAL_RATINGS_SQL}),
+r2 AS {_R2},
+touched AS (SELECT DISTINCT least(a.business_id, b.business_id) AS business_i, greatest(a.business_id, b.business_id) AS business_j
+            FROM arrived a JOIN r2 b ON a.user_id = b.user_id AND a.business_id <> b.business_id)
+SELECT business_i, business_j, o.w AS old_w, o.n AS old_n, m.w AS new_w, m.n AS new_n
+FROM touched LEFT JOIN ({ITEM_PEARSON_SIMILARITY_SQL}) o USING (business_i, business_j)
+LEFT JOIN ({_pearson_sql(_R2)}) m USING (business_i, business_j)
+WHERE o.n IS NOT NULL OR m.n IS NOT NULL
+"""
+
 ITEM_SIMILARITY_MATRIX_SQL = f"""
 WITH p AS ({ITEM_PEARSON_SIMILARITY_SQL})
 SELECT business_i AS business_id, business_j AS neighbour_id, w, n FROM p
