@@ -15,9 +15,11 @@ dictionary once and read it back before joining it twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecraft.sources.storage import materialize
+
 
 def ordered_codes(ids: DataFrame, id_col: str, code_col: str) -> DataFrame:
     """(id_col, code_col) for the distinct ids, codes increasing with the id."""
@@ -40,6 +42,22 @@ def unordered_codes(ids: DataFrame, id_col: str, code_col: str) -> DataFrame:
     )
 
 
+def numbered(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """``rows`` with a column ``name`` that counts them in their order, from 0 and without gaps.
+
+    The rows are written to ``folder`` with their partition and place there;
+    the only thing counted in one task is a row per partition.
+    """
+    stored = materialize(rows.sparkSession, rows.withColumn("_code", F.monotonically_increasing_id()), folder)
+    stored = stored.withColumn("_part", F.shiftright("_code", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
+    )
+    within = F.col("_code") - F.shiftleft(F.col("_part"), 33)
+    return stored.join(starts, "_part").select(*rows.columns, (F.col("_start") + within).alias(name))
+
+
 def encode(df: DataFrame, dictionary: DataFrame, id_col: str, code_col: str, as_col: str | None = None) -> DataFrame:
     """Replace ``as_col`` (default ``id_col``) of ``df`` by its code, under the same name.
 

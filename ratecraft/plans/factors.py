@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators import ratings as R
+from ratecraft.operators.codes import numbered
 from ratecraft.plans.ratings import rating_matrix
 from ratecraft.sources import loaders as L
 from ratecraft.sources.storage import ensure_checkpoint_dir, materialize, run_dir
@@ -20,12 +21,6 @@ def offsets(r: DataFrame, key: str, value: F.Column) -> DataFrame:
     return r.groupBy(key).agg((F.sum(value) / (F.count("*") + SHRINKAGE)).alias(f"{key}_offset"))
 
 
-def numbered(ids: DataFrame, key: str, path: str) -> DataFrame:
-    """The ids with dense integer numbers, which the factor model needs; written once."""
-    rows = ids.select(key).distinct().rdd.map(tuple).zipWithIndex().map(lambda x: (x[0][0], x[1]))
-    return materialize(ids.sparkSession, rows.toDF(f"{key} string, {key}_number long"), path)
-
-
 def predict_ratings_factors(
     spark: SparkSession, tables_dir: str, rank: int = 8, rounds: int = 8, penalty: float = 0.3
 ) -> DataFrame:
@@ -43,10 +38,9 @@ def predict_ratings_factors(
     businesses = offsets(r, "business_id", F.col("stars") - mean)
     left = r.join(businesses, "business_id")
     users = offsets(left, "user_id", F.col("stars") - mean - F.col("business_id_offset"))
-    businesses = materialize(
-        spark, businesses.join(numbered(r, "business_id", f"{folder}/business_numbers"), "business_id"), f"{folder}/businesses"
-    )
-    users = materialize(spark, users.join(numbered(r, "user_id", f"{folder}/user_numbers"), "user_id"), f"{folder}/users")
+    # The factor model needs integers for ids.
+    businesses = materialize(spark, numbered(businesses, "business_id_number", f"{folder}/numbered_businesses"), f"{folder}/businesses")
+    users = materialize(spark, numbered(users, "user_id_number", f"{folder}/numbered_users"), f"{folder}/users")
     base = F.lit(mean) + F.col("user_id_offset") + F.col("business_id_offset")
     known = r.join(businesses, "business_id").join(users, "user_id").withColumn("left", F.col("stars") - base)
     als = ALS(

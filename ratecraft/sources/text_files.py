@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratecraft.sources.loaders import drop_header_echoes
 from ratecraft.sources.schemas import TABLE_SCHEMAS
@@ -21,10 +22,18 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "timeZone": "
 
 
 def read_csv_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Rows of a ratings or predictions file, without any header line; fields go by position."""
-    schema = TABLE_SCHEMAS[name]
-    fields = type(schema)([f for f in schema.fields if f.name != "line_no"])
-    return drop_header_echoes(spark.read.schema(fields).options(**CSV_OPTIONS).csv(path))
+    """Rows of a ratings or predictions file, without any header line; fields go by position.
+
+    Any other line with a malformed number or missing fields stops the read
+    and is named in the error.
+    """
+    *ids, value = [f for f in TABLE_SCHEMAS[name].fields if f.name != "line_no"]
+    fields = T.StructType([*ids, value, T.StructField("_malformed", T.StringType())])
+    options = CSV_OPTIONS | {"columnNameOfCorruptRecord": "_malformed"}
+    lines = drop_header_echoes(spark.read.schema(fields).options(**options).csv(path))
+    wrong = F.raise_error(F.concat(F.lit(f"malformed line in {name}: "), "_malformed")).cast(value.dataType)
+    checked = F.when(F.col("_malformed").isNull(), F.col(value.name)).otherwise(wrong)
+    return lines.select(*[f.name for f in ids], checked.alias(value.name))
 
 
 def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ def test_popular_ranks_skip_rated_places(spark, monkeypatch):
     relevant = spark.createDataFrame(
         [("new", "c"), ("x4", "c"), ("x4", "g"), ("x5", "f"), ("x5", "nowhere")], "user_id string, business_id string"
     )
-    places = hits.popularity(spark, r, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/places")
+    places = hits.popularity(r, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/places")
     got = {(x.user_id, x.business_id): x["rank"] for x in hits.popular_ranks(relevant, r, places).collect()}
     # x4 rated a and b, x5 only a.
     assert got == {("new", "c"): 3, ("x4", "c"): 1, ("x4", "g"): 5, ("x5", "f"): 5}

@@ -42,3 +42,10 @@ def test_malformed_json_stops_the_import(spark, work):
     put(work, "tips.json", '{"user_id": "u1", \n')
     with pytest.raises(Exception, match="(?i)malformed"):
         import_table(spark, work, "tips", f"{work}/out")
+
+
+@pytest.mark.parametrize("line", ["u1,b1,four", "u1,b1"])
+def test_malformed_csv_stops_the_import(spark, work, line):
+    put(work, "train_ratings.csv", f"user_id,business_id,stars\nu1,b1,4.0\n{line}\n")
+    with pytest.raises(Exception, match=f"malformed line in train_ratings: {line}"):
+        import_table(spark, work, "train_ratings", f"{work}/out")
