@@ -12,6 +12,9 @@ import json
 import numpy as np
 
 NONE = np.iinfo(np.int32).max
+EMPTY = np.uint32(0xFFFFFFFF)
+#: An odd factor near 2**32 divided by the golden ratio, which spreads similar keys.
+SPREAD = np.uint32(2654435769)
 
 
 def byte_letters() -> dict[int, str]:
@@ -38,14 +41,35 @@ class WordMerges:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         keys = np.array([vocab[a] << 16 | vocab[b] for a, b in pairs], np.uint32)
         self.made = np.array([vocab[a + b] for a, b in pairs], np.uint32)
-        self.order = np.argsort(keys).astype(np.int32)
-        self.keys = keys[self.order]
+        # A hash table, mostly empty; a pair whose slot is taken goes to the next free one.
+        bits = len(keys).bit_length() + 2
+        self.shift, self.last_slot = np.uint32(32 - bits), np.uint32((1 << bits) - 1)
+        self.keys = np.full(1 << bits, EMPTY, np.uint32)
+        self.ranks = np.full(1 << bits, NONE, np.int32)
+        left, slots = np.arange(len(keys)), self._slots(keys)
+        while len(left):
+            free = np.flatnonzero(self.ranks[slots] == NONE)
+            _, first = np.unique(slots[free], return_index=True)
+            placed = free[first]
+            self.keys[slots[placed]], self.ranks[slots[placed]] = keys[left[placed]], left[placed]
+            left, slots = np.delete(left, placed), np.delete(slots, placed) + np.uint32(1) & self.last_slot
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return keys * SPREAD >> self.shift
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The place of each pair in the list of merges, or NONE."""
         wanted = left << np.uint32(16) | right
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where(self.keys[at] == wanted, self.order[at], NONE)
+        slots = self._slots(wanted)
+        found, ranks = self.keys[slots], self.ranks[slots]
+        other = np.nonzero((found != wanted) & (ranks != NONE))
+        slots = slots[other]
+        while len(slots):
+            slots = slots + np.uint32(1) & self.last_slot
+            ranks[other] = self.ranks[slots]
+            going = (self.keys[slots] != wanted[other]) & (ranks[other] != NONE)
+            other, slots = tuple(x[going] for x in other), slots[going]
+        return ranks
 
     def merge(self, text: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words at ``begins`` in the bytes ``text``, end to end, and their counts."""

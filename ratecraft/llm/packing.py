@@ -25,7 +25,7 @@ END_ID = 2
 #: Remainders that one task packs; each group leaves a few windows part-filled.
 GROUP = 100_000
 #: Text that is tokenized at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 3 << 20
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 

@@ -52,6 +52,14 @@ def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, bounds[:-1], np.diff(bounds)
 
 
+def runs(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given runs of ``flat`` end to end, and where each ends; fewer than 2**31 values in all."""
+    ends = np.cumsum(sizes)
+    source = np.repeat((starts - ends + sizes).astype(np.int32), sizes)
+    source += np.arange(len(source), dtype=np.int32)
+    return flat[source], ends
+
+
 def give_back() -> None:
     """Return memory that is no longer used to the machine, as a worker may idle for minutes after its task."""
     pa.default_memory_pool().release_unused()
@@ -111,12 +119,14 @@ class WordTokenizer:
         parts[:, 1] = len(stems.dictionary) + np.arange(len(words))
         parts[~plain, 0] = len(stems.dictionary) + len(words) + np.arange(len(rest))
 
-        order = parts[coded.indices.to_numpy()].ravel()
-        sizes = counts[order]
-        ends = np.cumsum(sizes)
-        source = np.repeat((np.cumsum(counts) - counts)[order] - (ends - sizes), sizes)
-        bounds = np.concatenate([[0], ends])[2 * (split.offsets.to_numpy() - split.offsets[0].as_py())]
-        return flat[source + np.arange(len(source))], bounds
+        # The ids of each distinct word, then those of the texts.
+        order = parts.ravel()
+        flat, ends = runs(flat, (np.cumsum(counts) - counts)[order], counts[order])
+        stops = ends[1::2]
+        sizes = np.diff(stops, prepend=0)
+        order = coded.indices.to_numpy()
+        ids, ends = runs(flat, (stops - sizes)[order], sizes[order])
+        return ids, np.append(0, ends)[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
 @functools.lru_cache(maxsize=2)
