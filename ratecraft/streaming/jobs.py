@@ -46,11 +46,15 @@ class StreamPaths:
 def read_stream(
     spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """New Parquet files named ``<table>*.parquet`` in ``source_dir``, as a stream."""
-    r = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """New Parquet files of ``table`` in ``source_dir``, as a stream.
+
+    These are the files named ``<table>*.parquet`` and, where that is a folder,
+    the files in it, whatever their names.
+    """
+    r = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(source_dir)
+    return r.parquet(f"{source_dir}/{table}*.parquet")
 
 
 def run_to_completion(query) -> None:

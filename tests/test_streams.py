@@ -11,12 +11,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows, spark_rows, tables_dir
 from ratecraft.operators import evaluation as EV
 from ratecraft.operators import features as FT
+from ratecraft.plans import streams
 from ratecraft.sources import loaders as L
 from ratecraft.sources.readers import read_table
 from ratecraft.streaming import jobs as S
@@ -182,3 +184,18 @@ def test_streams_write_snapshots(spark, monkeypatch):
     got = _run_in_two_deliveries(spark, "checkins", S.start_checkin_totals, read)
     assert S.latest_snapshot(spark, outputs[0]) is not None
     assert got.agg({"n_rows": "sum"}).first()[0] == L.read_table(spark, tables_dir("sf0.01"), "checkins").count()
+
+
+def _folder_table(inbox: str, table: str, halves: list[list[dict]]) -> None:
+    """Write ``table`` as a folder of files whose names don't tell the table."""
+    os.mkdir(f"{inbox}/{table}.parquet")
+    for i, rows in enumerate(halves):
+        pq.write_table(pa.Table.from_pylist(rows), f"{inbox}/{table}.parquet/part-{i}.parquet")
+
+
+def test_ratings_in_a_folder_of_files(spark):
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [{"user_id": f"u{i}", "business_id": "b", "stars": float(i)} for i in range(1, 8)]
+    _folder_table(inbox, "train_ratings", [rows[:3], rows[3:]])
+    got = streams.stream_ingest_ratings(spark, inbox).collect()
+    assert sorted((r.user_id, r.stars) for r in got) == [(f"u{i}", float(i)) for i in range(1, 6)]
