@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -199,3 +200,13 @@ def test_ratings_in_a_folder_of_files(spark):
     _folder_table(inbox, "train_ratings", [rows[:3], rows[3:]])
     got = streams.stream_ingest_ratings(spark, inbox).collect()
     assert sorted((r.user_id, r.stars) for r in got) == [(f"u{i}", float(i)) for i in range(1, 6)]
+
+
+def test_reviews_in_a_folder_of_files_are_kept_once(spark):
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made up for the test; the second file delivers r2 again.
+    review = {"user_id": "u", "business_id": "b", "stars": 4.0, "text": "fine", "date": datetime(2020, 1, 1)}
+    review |= dict.fromkeys(("useful", "funny", "cool"), 0)
+    _folder_table(inbox, "reviews", [[review | {"review_id": x} for x in half] for half in (("r1", "r2"), ("r2", "r3"))])
+    assert sorted(r.review_id for r in streams.stream_ingest_reviews(spark, inbox).collect()) == ["r1", "r2", "r3"]
+    assert [r.n_reviews for r in streams.stream_business_review_stats(spark, inbox).collect()] == [3]
