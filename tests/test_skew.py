@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ratecraft.operators import hits
-from ratecraft.operators import similarity
+from ratecraft.operators import cf, similarity
 from ratecraft.operators.skew import product_join
 
 
@@ -53,3 +53,15 @@ def test_a_very_active_user_shuffles_no_pairs(spark):
     }
     plan = sums._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
     assert plan.count("HashAggregate") >= 2 and "explode(_lefts" in plan
+
+
+def test_neighbours_come_from_the_shorter_list(spark):
+    # User u rated more businesses than x is similar to; user v rated fewer than y is similar to.
+    r = spark.createDataFrame(
+        [("u", f"b{i}", 4.0) for i in range(9)] + [("v", "b1", 2.0)], "user_id string, business_id string, stars double"
+    )
+    sims = [("x", "b3", 0.5), ("x", "z", 0.4), ("x", "b5", -0.5)] + [("y", f"b{i}", 0.1) for i in range(5)]
+    matrix = spark.createDataFrame(sims, "business_id string, neighbour_id string, w double")
+    targets = spark.createDataFrame([("u", "x"), ("v", "y"), ("v", "x"), ("w", "x")], "user_id string, business_id string")
+    got = {(x.user_id, x.business_id, x.neighbour_id, x.r, x.w) for x in cf.neighbour_rows(targets, r, matrix).collect()}
+    assert got == {("u", "x", "b3", 4.0, 0.5), ("v", "y", "b1", 2.0, 0.1)}
