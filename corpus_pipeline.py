@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ratecraft.llm import language_id, packing, personal_data, repeats, simhash
 from ratecraft.sources.storage import materialize, run_dir
 
+# Passages of about 50 words count as long; the second number is the section by which copies are found.
+PASSAGE_BYTES, SECTION_BYTES = 240, 64
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text is in no language."""
@@ -25,7 +28,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut long passages that occur more than once out of the texts."""
-    return repeats.remove_repeats(docs)
+    return repeats.remove_repeats(docs, PASSAGE_BYTES, SECTION_BYTES)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from ratecraft.llm import components, language_id, personal_data, repeats, simhash, suffix_array, vector_dedup
 from ratecraft.llm.neighbours import nearest
 
@@ -187,3 +188,16 @@ def test_vectors_that_link_with_nothing(spark):
     got = vector_dedup.near_duplicate_vectors(rows).collect()
     assert sorted(tuple(r) for r in got) == [(i, 0, i, True) for i in range(1, 6)]
     assert vector_dedup.near_duplicate_vectors(rows.filter("false")).count() == 0
+
+
+def test_pipeline_cuts_passages_of_over_fifty_words(spark):
+    r = random.Random(21)
+    # Random words, made up for this test.
+    words = lambda n: " ".join("".join(r.choices("abcdefghijklmnop", k=r.randint(3, 6))) for _ in range(n))
+    passage, line = words(55), words(12)
+    assert 240 < len(passage) < 400
+    around = [(words(40), words(40)) for _ in range(3)]
+    rows = [(i, f"{a}|{passage}|{b}") for i, (a, b) in enumerate(around)] + [(i, f"{words(30)} {line}") for i in (3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = {i: f"{a}{b}" for i, (a, b) in enumerate(around)} | dict(rows[3:])
+    assert {x.doc_id: x.text for x in corpus_pipeline.without_repeats(spark, docs, "").collect()} == want
