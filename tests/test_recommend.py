@@ -66,6 +66,22 @@ def test_recommend_matches_brute_force(spark, k):
     _compare(got, want)
 
 
+@pytest.mark.parametrize("k", [5, 50])
+def test_heads_of_neighbour_lists_settle_users_exactly(spark, k):
+    rng = random.Random(11)
+    businesses = [f"b{i:02d}" for i in range(40)]
+    rated = [
+        (f"u{u:02d}", b, float(rng.choice([2, 4, 5])))
+        for u in range(40)
+        for b in {"b20", *rng.sample(businesses, rng.randint(1, 7))}
+    ]
+    pairs = [(a, b, rng.random()) for a in businesses for b in businesses if a < b and ("b20" in (a, b) or rng.random() < 0.15)]
+    r = spark.createDataFrame(rated, "user_id string, business_id string, stars double")
+    m = spark.createDataFrame(pairs + [(b, a, w) for a, b, w in pairs], "business_id string, neighbour_id string, w double")
+    recs = CF.recommend_top_n(r, m, n=3, k=k, salts=3, heads=(5, 12))
+    _compare(sorted(map(tuple, recs.collect())), _brute_force(rated, m.collect(), 3, k))
+
+
 def test_recommend_on_codes_matches_ids(spark):
     r = _ratings(spark)
     m = SIM.similarity_matrix(SIM.item_pearson_similarity(r)).select("business_id", "neighbour_id", "w")
