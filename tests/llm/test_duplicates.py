@@ -68,6 +68,13 @@ def test_no_task_gets_all_stretches_of_a_common_passage(spark, monkeypatch):
     assert covered() == want
 
 
+def test_copies_of_stretches_are_counted_once(spark):
+    docs = spark.createDataFrame([(1, "abcdefgh" * 9), (2, "abcdefgh" * 9)], "doc_id long, text string")
+    plan = repeats.repeated_ranges(docs, 40, 16)._jdf.queryExecution().optimizedPlan().toString()
+    # The counts are written before the ranges are put together, which would repeat them.
+    assert "Join" in plan and "Aggregate" not in plan
+
+
 def test_repeats_are_merged_across_shards(monkeypatch):
     r = np.random.default_rng(5)
     base = r.integers(0, 4, 3000).astype(np.uint8)
